@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT, FORBIDDEN_SQL_WORDS, REDACTED, SQL_RULE_PATTERNS, Params
 
-_WS_EDGES = r"^\s+|\s+$"
+_WS_EDGES = r"(?U)^\s+|\s+$"
 
 
 def one_per_request(requests: DataFrame) -> DataFrame:

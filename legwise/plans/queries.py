@@ -317,3 +317,11 @@ def secret_redaction(spark: SparkSession, d: str) -> DataFrame:
 
 def question_normalisation(spark: SparkSession, d: str) -> DataFrame:
     return assistant_log.question_normalisation(_L(spark, d).agent_requests())
+
+
+# ---- incremental loading ----------------------------------------------------------------------
+
+def leg_upsert_batch(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans.incremental import leg_upsert_batch as run
+
+    return run(spark, d)

@@ -26,6 +26,7 @@ def build_session(app: str = "legwise", master: str | None = None, shuffle_parti
         b = b.master(master)
     b = (
         b.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
