@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT, Params
-from legwise.operators import dimensions, fact as fact_ops, kpis, legs, rules
+from legwise.operators import dimensions, fact as fact_ops, kpis, legs, rules, wide as wide_ops
 from legwise.session import join_path, new_run_folder
 from legwise.sources import leg_files, registries
 from legwise.sources.tables import (
@@ -31,8 +31,17 @@ from legwise.sources.tables import (
 class Layers:
     """Lazily materialised tables of one pipeline run over ``source_dir``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, params: Params = DEFAULT, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        params: Params = DEFAULT,
+        root: str | None = None,
+        strict: bool = True,
+    ):
         self.spark = spark
+        self.strict = strict
+        self.failures: list[str] = []
         self.source_dir = source_dir
         self.params = params
         self.root = root or new_run_folder(spark, "layers")
@@ -65,13 +74,24 @@ class Layers:
         return join_path(self.root, name)
 
     def materialise(self, name: str, build: Callable[[], DataFrame], after: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write ``build()`` once as the table ``name`` and read it back.
+
+        ``after`` runs the layer's fatal contracts on the written table; a
+        failure stops the run, or is only recorded when the layers are not
+        strict (the contract report then shows it).
+        """
         with self._lock:
             if name not in self._tables:
                 df = build()
                 df.write.mode("overwrite").parquet(self.path(name))
                 written = self.spark.read.parquet(self.path(name))
                 if after is not None:
-                    after(written)
+                    try:
+                        after(written)
+                    except leg_files.ContractError as e:
+                        if self.strict:
+                            raise
+                        self.failures.append(f"{name}: {e}")
                 self._tables[name] = written
             return self._tables[name]
 
@@ -83,7 +103,9 @@ class Layers:
         def after(raw):
             leg_files.require_reconciled(leg_files.reconcile(self.leg_lines(), raw))
 
-        return self.materialise("raw_legs", lambda: leg_files.ingest_leg_files(self.leg_lines()), after)
+        return self.materialise(
+            "raw_legs", lambda: leg_files.ingest_leg_files(self.leg_lines(), check=self.strict), after
+        )
 
     def census(self) -> DataFrame:
         return leg_files.reconcile(self.leg_lines(), self.raw_legs())
@@ -166,19 +188,30 @@ class Layers:
     def airport_hour_kpi(self) -> DataFrame:
         return self.materialise("airport_hour_kpi", lambda: kpis.airport_hour_kpi(self.fact()))
 
+    def wide(self) -> DataFrame:
+        def after(t):
+            if t.count() != self.fact().count():
+                raise leg_files.ContractError("wide-table rows differ from fact rows")
+
+        return self.materialise(
+            "wide_flight_table",
+            lambda: wide_ops.wide_flight_table(self.fact(), self.airport_dim(), self.carrier_dim(), self.operation_codes()),
+            after,
+        )
+
 
 _REGISTRY: dict[tuple, Layers] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def layers_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT) -> Layers:
+def layers_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT, strict: bool = True) -> Layers:
     """The pipeline of ``source_dir`` for this session, built at most once.
 
     Reports of one session share the written layers instead of recomputing
     the fact for each of them.
     """
-    key = (id(spark._jsparkSession), source_dir.rstrip("/"), params)
+    key = (id(spark._jsparkSession), source_dir.rstrip("/"), params, strict)
     with _REGISTRY_LOCK:
         if key not in _REGISTRY:
-            _REGISTRY[key] = Layers(spark, source_dir, params)
+            _REGISTRY[key] = Layers(spark, source_dir, params, strict=strict)
         return _REGISTRY[key]

@@ -325,3 +325,86 @@ def leg_upsert_batch(spark: SparkSession, d: str) -> DataFrame:
     from legwise.plans.incremental import leg_upsert_batch as run
 
     return run(spark, d)
+
+
+# ---- wide table, exports, contracts, refresh, bundle, documentation -------------------------
+
+def wide_flight_table(spark: SparkSession, d: str) -> DataFrame:
+    return _L(spark, d).wide()
+
+
+_EXPORTED: dict[int, DataFrame] = {}
+
+
+def _export(spark: SparkSession, d: str):
+    from legwise.plans import export
+
+    L = _L(spark, d)
+    if id(L) not in _EXPORTED:
+        summary = export.gold_csv_export(spark, L, L.path("export"))
+        _EXPORTED[id(L)] = spark.createDataFrame(summary.collect(), summary.schema)
+    return L, L.path("export")
+
+
+def gold_csv_export(spark: SparkSession, d: str) -> DataFrame:
+    L, _ = _export(spark, d)
+    return _EXPORTED[id(L)]
+
+
+def typed_export_reload(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans import export
+
+    L, folder = _export(spark, d)
+    return export.typed_export_reload(spark, L, folder)
+
+
+def export_type_mapping(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans import export
+
+    L = _L(spark, d)
+    return export.export_type_mapping(spark, L, L.path("export"))
+
+
+def load_checks(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans import export
+
+    L, folder = _export(spark, d)
+    return export.load_checks(spark, L, folder)
+
+
+def load_scoreboard(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans import export
+
+    L, folder = _export(spark, d)
+    return export.load_scoreboard(spark, L, folder)
+
+
+def data_contract_report(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans.refresh import run_contracts
+
+    return run_contracts(layers_for(spark, d, strict=False))
+
+
+def full_refresh_run(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans.refresh import full_refresh_run as run
+
+    return run(spark, d)
+
+
+def report_bundle(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans.bundle import report_bundle as run
+
+    L = _L(spark, d)
+    return run(spark, L, L.path("report"))
+
+
+def table_documentation(spark: SparkSession, d: str) -> DataFrame:
+    from legwise.plans.docs import document_tables
+
+    L = _L(spark, d)
+    L.fact()
+    L.route_month_kpi()
+    L.daily_kpi()
+    L.airport_hour_kpi()
+    L.carrier_dim()
+    return document_tables(spark, L)
