@@ -10,11 +10,23 @@ from pyspark.sql import functions as F
 _SEMICOLON_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+# A line whose every field is quoted and holds no quote itself.
+_ALL_FIELDS_QUOTED = r'^"[^"]*"(;"[^"]*")*$'
+
+
 def split_quoted_semicolon(line: Column) -> Column:
     """Split a ``;``-separated line, ignoring separators inside double quotes,
-    and drop the quotes that enclose a field."""
-    parts = F.split(line, _SEMICOLON_OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda p: F.regexp_replace(p, r'^"(.*)"$', "$1"))
+    and drop the quotes that enclose a field.
+
+    Lines whose fields are all simply quoted (nearly every line) take a
+    linear path: drop the outer quotes and split on the literal ``";"``.
+    Other lines use a separator pattern that skips quoted text.
+    """
+    simple = F.split(F.substring(line, F.lit(2), F.length(line) - 2), '";"', -1)
+    general = F.transform(
+        F.split(line, _SEMICOLON_OUTSIDE_QUOTES, -1), lambda p: F.regexp_replace(p, r'^"(.*)"$', "$1")
+    )
+    return F.when(line.rlike(_ALL_FIELDS_QUOTED), simple).otherwise(general)
 
 
 def split_plain(line: Column, sep: str) -> Column:

@@ -29,10 +29,28 @@ def table_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
+# Tables whose rows are parsed with per-row text work; spread them over the
+# cluster when the files arrive in fewer splits than there are cores.
+PARSED_TABLES = (LEG_LINES, AGENT_REQUESTS)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table; columns are selected in declared order."""
     df = spark.read.parquet(table_path(source_dir, name))
     if name in SCHEMAS:
         cols = [c.strip().split(" ")[0] for c in SCHEMAS[name].split(",")]
         df = df.select(*cols)
+    if name in PARSED_TABLES:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer
+    splits than cores (e.g. one large row group or unsplittable files). With
+    many splits, as on a large input, the input partitioning is kept and no
+    shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
