@@ -146,8 +146,9 @@ fact_base AS (
 ),
 fact_km AS (
   SELECT *,
-    2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(d_lat - o_lat) / 2), 2)
-        + cos(radians(o_lat)) * cos(radians(d_lat)) * pow(sin(radians(d_lon - o_lon) / 2), 2)))) AS km_raw,
+    CASE WHEN o_lat IS NULL OR o_lon IS NULL OR d_lat IS NULL OR d_lon IS NULL THEN NULL
+         ELSE 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(d_lat - o_lat) / 2), 2)
+              + cos(radians(o_lat)) * cos(radians(d_lat)) * pow(sin(radians(d_lon - o_lon) / 2), 2)))) END AS km_raw,
     sched_departure + to_hours(o_off + 3) AS local_departure,
     sched_arrival + to_hours(d_off + 3) AS local_arrival
   FROM fact_base
