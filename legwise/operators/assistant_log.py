@@ -143,3 +143,69 @@ def question_normalisation(requests: DataFrame, params: Params = DEFAULT) -> Dat
         .otherwise(F.lit("ok"))
     )
     return r.select("request_id", "normalized", length.cast("int").alias("length"), verdict.alias("verdict"))
+
+
+# ---- answer sentences -----------------------------------------------------------------
+
+def pt_br_number(c: Column, integral: bool) -> Column:
+    """Number as Brazilian text: ``.`` between thousands, ``,`` before
+    decimals; integers without decimals, other numbers with two unless the
+    value is whole."""
+    if integral:
+        return F.translate(F.format_number(c, 0), ",", ".")
+    whole = c == F.floor(c)
+    text = F.when(whole, F.format_number(c, 0)).otherwise(F.format_number(c, 2))
+    return F.translate(text, ",.", ".,")
+
+
+def answer_value(c: Column, data_type) -> Column:
+    """Text of one result value for an answer sentence."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.BooleanType):
+        text = F.when(c, F.lit("sim")).otherwise(F.lit("não"))
+    elif isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        text = pt_br_number(c, True)
+    elif isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+        text = pt_br_number(c.cast("double"), False)
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit("—"))
+
+
+def first_row_values(result: DataFrame, order: list[str]) -> DataFrame:
+    """The first row of a result (in ``order``) as a map from lower-case
+    column name to its answer text. The sort is a bounded top-1."""
+    first = result.orderBy(*order).limit(1)
+    pairs = []
+    for f in result.schema.fields:
+        pairs += [F.lit(f.name.lower()), answer_value(F.col(f.name), f.dataType)]
+    return first.select(F.create_map(*pairs).alias("values"))
+
+
+def fill_template(template: Column, values: Column) -> Column:
+    """Template with each ``{column}`` marker replaced by that column's text.
+
+    NULL (refused) when the template is empty or has no marker, names a
+    column the result does not have, or writes a digit of its own outside
+    markers and rule names R1 to R6: numbers may only come from the data.
+    """
+    markers = F.regexp_extract_all(template, F.lit(r"\{([^{}]+)\}"), 1)
+    keys = F.transform(markers, lambda m: F.lower(F.trim(m)))
+    unknown = F.exists(keys, lambda k: ~F.array_contains(F.map_keys(values), k))
+    bare = F.regexp_replace(F.regexp_replace(template, r"\{[^{}]+\}", ""), r"\bR[1-6]\b", "")
+    filled = F.aggregate(
+        markers, template, lambda acc, m: F.replace(acc, F.concat(F.lit("{"), m, F.lit("}")), values[F.lower(F.trim(m))])
+    )
+    refuse = template.isNull() | (F.size(markers) == 0) | unknown | bare.rlike(r"\d") | values.isNull()
+    return F.when(~refuse, filled)
+
+
+def answer_sentences(templates: DataFrame, result: DataFrame, order: list[str]) -> DataFrame:
+    """Fill each template of ``templates`` (request_id, template) from the
+    first row of ``result``; ``sentence`` is NULL where the template is
+    refused and the caller falls back to listing the rows."""
+    values = first_row_values(result, order)
+    return templates.crossJoin(F.broadcast(values)).select(
+        "request_id", "template", fill_template(F.col("template"), F.col("values")).alias("sentence")
+    )

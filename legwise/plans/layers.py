@@ -40,6 +40,10 @@ class Layers:
         strict: bool = True,
     ):
         self.spark = spark
+        # Source times are wall-clock values without zone; minute arithmetic
+        # and formatting must not pass through a zone with daylight saving.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.strict = strict
         self.failures: list[str] = []
         self.source_dir = source_dir

@@ -83,3 +83,21 @@ def test_question_normalisation(spark):
     assert r[2].verdict == "too_short" and r[3].verdict == "not_text" and r[3].normalized is None
     assert r[4].verdict == "too_long" and r[5].verdict == "ok"
     assert r[6].normalized == "é ok" and r[6].length == 4
+
+
+def test_answer_sentences(spark):
+    result = spark.createDataFrame([(1234567, 35.5, 12.0, True, None, "SBGR")],
+                                   "legs bigint, pct double, whole double, ok boolean, missing double, airport string")
+    # Templates are made up for the test.
+    templates = spark.createDataFrame([
+        (1, "Foram {legs} voos em {Airport}, {pct}% pontuais ({whole}, {ok}, {missing})."),
+        (2, "Segundo a R2, {legs} voos."),
+        (3, "Foram 12 voos."),
+        (4, "Voos: {unknown}."),
+        (5, "Sem marcadores."),
+        (6, None),
+    ], "request_id bigint, template string")
+    got = {r.request_id: r.sentence for r in A.answer_sentences(templates, result, ["legs"]).collect()}
+    assert got[1] == "Foram 1.234.567 voos em SBGR, 35,50% pontuais (12, sim, —)."
+    assert got[2] == "Segundo a R2, 1.234.567 voos."
+    assert got[3] is None and got[4] is None and got[5] is None and got[6] is None
