@@ -48,7 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without the setting is an error, because a machine-local
     folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote client has no local context: the setting must be given.
+        conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf_dir:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return conf_dir.rstrip("/")
     conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
         try:

@@ -50,7 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     splits than cores (e.g. one large row group or unsplittable files). With
     many splits, as on a large input, the input partitioning is kept and no
     shuffle is added."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) keep the input as read.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
