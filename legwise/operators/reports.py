@@ -396,17 +396,23 @@ def route_delay_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+def reverse_route(route: Column) -> Column:
+    """``B - A`` for route ``A - B``."""
+    parts = F.split(route, " - ", -1)
+    return F.concat(F.element_at(parts, -1), F.lit(" - "), F.element_at(parts, 1))
+
+
 def route_median_duration(fact: DataFrame, routes: list[str] | None = None) -> DataFrame:
-    per = fact.groupBy("route", "origin_icao", "dest_icao").agg(
+    """Lower median planned duration per route next to the reverse route's.
+    Per-route medians are one row per route, so the reverse lookup is a join
+    of two aggregates."""
+    f = fact if not routes else fact.where(F.col("route").isin(list(routes)) | reverse_route(F.col("route")).isin(list(routes)))
+    per = f.groupBy("route").agg(
         F.count(F.lit(1)).alias("legs"),
         lower_quantile("sched_duration_min", 0.5).cast("int").alias("median_sched_duration"),
     )
-    rev = per.select(
-        F.col("origin_icao").alias("_rd"), F.col("dest_icao").alias("_ro"), F.col("median_sched_duration").alias("reverse_median")
-    )
-    j = per.join(rev, (per.origin_icao == rev._ro) & (per.dest_icao == rev._rd), "left").select(
-        "route", "legs", "median_sched_duration", "reverse_median"
-    )
+    rev = per.select(F.col("route").alias("_r"), F.col("median_sched_duration").alias("reverse_median"))
+    j = per.join(rev, reverse_route(per.route) == rev._r, "left").select("route", "legs", "median_sched_duration", "reverse_median")
     if routes:
         j = j.where(F.col("route").isin(list(routes)))
     return j
@@ -549,3 +555,45 @@ def unknown_operation_codes(typed: DataFrame, codes: DataFrame) -> DataFrame:
     ).select("p.*").where(F.col("code").isNotNull())
     used = pairs.groupBy("domain", "code").agg(F.count(F.lit(1)).alias("legs"))
     return used.join(codes.select("domain", "code"), ["domain", "code"], "left_anti")
+
+
+# ---- trends ---------------------------------------------------------------------------
+
+def carrier_monthly_punctuality(daily: DataFrame, carrier_dim: DataFrame) -> DataFrame:
+    """Per carrier and month, punctuality and cancellation rolled up exactly
+    from the daily KPI's numerators and denominators, normal and atypical days
+    apart from all days."""
+    g = daily.groupBy("carrier_icao", F.trunc("day", "month").alias("month_start")).agg(
+        F.sum("legs").alias("legs"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum("punctual_departures").alias("punctual_departures"),
+        F.sum("evaluable_departures").alias("evaluable_departures"),
+        F.sum("punctual_arrivals").alias("punctual_arrivals"),
+        F.sum("evaluable_arrivals").alias("evaluable_arrivals"),
+        F.sum(F.when(~F.col("atypical_day"), F.col("punctual_departures"))).alias("_pn"),
+        F.sum(F.when(~F.col("atypical_day"), F.col("evaluable_departures"))).alias("_en"),
+    )
+    named = join_small(g, carrier_dim.select("carrier_icao", "carrier_name"), "carrier_icao", "left")
+    return named.select(
+        "carrier_icao", "carrier_name", "month_start", "legs", "cancelled",
+        pct(F.col("cancelled"), F.col("legs")).alias("cancel_pct"),
+        pct(F.col("punctual_departures"), F.col("evaluable_departures")).alias("departure_punctuality_pct"),
+        pct(F.col("punctual_arrivals"), F.col("evaluable_arrivals")).alias("arrival_punctuality_pct"),
+        pct(F.col("_pn"), F.col("_en")).alias("departure_punctuality_normal_days_pct"),
+    )
+
+
+def route_reliability_trend(route_month: DataFrame) -> DataFrame:
+    """Month-over-month change of each route and carrier's on-time share and
+    reliability index. The lag window is partitioned by route and carrier, so
+    one partition holds at most one row per month of the period."""
+    w = Window.partitionBy("route", "origin_icao", "dest_icao", "carrier_icao", "scope").orderBy("month_start")
+    prev_month = F.lag("month_start").over(w)
+    prev_on_time = F.lag("on_time_share").over(w)
+    prev_index = F.lag("reliability_index").over(w)
+    return route_month.select(
+        "route", "carrier_icao", "scope", "month_start", "legs", "on_time_share", "reliability_index",
+        prev_month.alias("previous_month"),
+        (F.col("on_time_share") - prev_on_time).alias("on_time_share_change"),
+        (F.col("reliability_index") - prev_index).alias("index_change"),
+    )

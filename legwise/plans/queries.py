@@ -408,3 +408,14 @@ def table_documentation(spark: SparkSession, d: str) -> DataFrame:
     L.airport_hour_kpi()
     L.carrier_dim()
     return document_tables(spark, L)
+
+
+# ---- trends ---------------------------------------------------------------------------------
+
+def carrier_monthly_punctuality(spark: SparkSession, d: str) -> DataFrame:
+    L = _L(spark, d)
+    return reports.carrier_monthly_punctuality(L.daily_kpi(), L.carrier_dim())
+
+
+def route_reliability_trend(spark: SparkSession, d: str) -> DataFrame:
+    return reports.route_reliability_trend(_L(spark, d).route_month_kpi())
