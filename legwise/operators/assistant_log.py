@@ -26,8 +26,9 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, _WS_EDGES, "")
 
 
-def guard_columns(sql: Column, row_limit: int = 500) -> list[Column]:
-    """Verdict of the read-only guard for a column of SQL texts.
+def with_guard(df: DataFrame, sql_col: str = "generated_sql", row_limit: int = 500) -> DataFrame:
+    """Add the read-only guard's verdict for a column of SQL texts:
+    ``accepted``, ``reason``, ``forbidden`` and ``normalized_sql``.
 
     Steps, in order: trim; drop a markdown fence (with an optional ``sql``
     tag); drop one trailing ``;``; then the first failing test gives the
@@ -35,42 +36,51 @@ def guard_columns(sql: Column, row_limit: int = 500) -> list[Column]:
     leading SELECT/WITH), ``forbidden_word`` (a whole write or admin word),
     ``system_catalog``; otherwise ``ok``, with a trailing ``LIMIT n`` capped
     to ``row_limit`` or ``LIMIT row_limit`` appended on a new line.
-    """
-    t = _strip(sql)
-    fenced = t.startswith("```")
-    unfenced = _strip(F.regexp_replace(F.regexp_replace(t, r"(?i)^```(?:sql)?\s*", ""), r"\s*```$", ""))
-    t = F.when(fenced, unfenced).otherwise(t)
-    t = F.when(t.endswith(";"), _strip(F.regexp_replace(t, r";$", ""))).otherwise(t)
 
+    Each step is its own column, so the normalised text is computed once and
+    not repeated inside every later expression.
+    """
+    sql = F.col(sql_col)
+    t0 = _strip(sql)
+    unfenced = _strip(F.regexp_replace(F.regexp_replace(F.col("_g0"), r"(?i)^```(?:sql)?\s*", ""), r"\s*```$", ""))
     words = "|".join(FORBIDDEN_SQL_WORDS)
-    forbidden = F.regexp_extract(t, rf"(?i)\b({words})\b", 1)
+    limit_re = r"(?i)\bLIMIT\s+(\d+)\s*$"
+    staged = (
+        df.withColumn("_g0", t0)
+        .withColumn("_g1", F.when(F.col("_g0").startswith("```"), unfenced).otherwise(F.col("_g0")))
+        .withColumn("_g", F.when(F.col("_g1").endswith(";"), _strip(F.regexp_replace("_g1", r";$", ""))).otherwise(F.col("_g1")))
+        .withColumn("_fw", F.regexp_extract("_g", rf"(?i)\b({words})\b", 1))
+        .withColumn("_lim", F.regexp_extract("_g", limit_re, 1))
+    )
+    t = F.col("_g")
     reason = (
         F.when(sql.isNull(), F.lit("no_sql"))
         .when(t.contains(";"), F.lit("multiple_statements"))
         .when(~t.rlike(r"(?i)^(SELECT|WITH)\b"), F.lit("not_read_only"))
-        .when(forbidden != "", F.lit("forbidden_word"))
+        .when(F.col("_fw") != "", F.lit("forbidden_word"))
         .when(t.rlike(r"(?i)(\binformation_schema\b|\bsystem\.)"), F.lit("system_catalog"))
         .otherwise(F.lit("ok"))
     )
-    limit_re = r"(?i)\bLIMIT\s+(\d+)\s*$"
-    n_text = F.regexp_extract(t, limit_re, 1)
-    has_limit = t.rlike(limit_re)
-    too_big = F.coalesce(n_text.try_cast("decimal(38,0)") > F.lit(row_limit), F.lit(True))
+    too_big = F.coalesce(F.col("_lim").try_cast("decimal(38,0)") > F.lit(row_limit), F.lit(True))
     limited = (
-        F.when(has_limit & too_big, F.regexp_replace(t, limit_re, f"LIMIT {row_limit}"))
-        .when(has_limit, t)
-        .otherwise(F.concat(t, F.lit(f"\nLIMIT {row_limit}")))
+        F.when(F.col("_lim") == "", F.concat(t, F.lit(f"\nLIMIT {row_limit}")))
+        .when(too_big, F.regexp_replace(t, limit_re, f"LIMIT {row_limit}"))
+        .otherwise(t)
+    )
+    return (
+        staged.withColumn("reason", reason)
+        .withColumn("accepted", F.col("reason") == "ok")
+        .withColumn("forbidden", F.when(F.col("reason") == "forbidden_word", F.col("_fw")))
+        .withColumn("normalized_sql", F.when(F.col("reason") == "ok", limited))
+        .drop("_g0", "_g1", "_g", "_fw", "_lim")
     )
-    return [
-        (reason == "ok").alias("accepted"),
-        reason.alias("reason"),
-        F.when(reason == "forbidden_word", forbidden).alias("forbidden"),
-        F.when(reason == "ok", limited).alias("normalized_sql"),
-    ]
 
 
 def sql_guard_audit(requests: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    return one_per_request(requests).select("request_id", *guard_columns(F.col("generated_sql"), params.sql_row_limit))
+    r = one_per_request(requests).select("request_id", "generated_sql")
+    return with_guard(r, "generated_sql", params.sql_row_limit).select(
+        "request_id", "accepted", "reason", "forbidden", "normalized_sql"
+    )
 
 
 def sql_guard_reason_counts(audit: DataFrame) -> DataFrame:

@@ -219,3 +219,12 @@ def layers_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT, s
         if key not in _REGISTRY:
             _REGISTRY[key] = Layers(spark, source_dir, params, strict=strict)
         return _REGISTRY[key]
+
+
+def forget_layers(spark: SparkSession | None = None) -> None:
+    """Drop the cached pipelines (of one session, or all), e.g. after the
+    source tables changed; the next job rebuilds its layers in a new folder."""
+    with _REGISTRY_LOCK:
+        for key in list(_REGISTRY):
+            if spark is None or key[0] == id(spark._jsparkSession):
+                del _REGISTRY[key]

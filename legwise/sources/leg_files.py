@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from legwise.config import LEG_FIELDS, LEG_HEADER
 from legwise.functions.text import field, first_iso_date, split_quoted_semicolon
-from legwise.operators.joins import join_small
 
 RAW_LEG_COLUMNS = (
     "source_file", "line_no", *LEG_FIELDS, "fraction_marker", "published_on", "ingested_at",
@@ -71,7 +70,9 @@ def parse_leg_lines(lines: DataFrame, published: DataFrame, ingested_at=None) ->
     parsed = data.select("source_file", "line_no", *cols).withColumn(
         "fraction_marker", F.col("sched_departure_text").contains(".")
     )
-    stamped = join_small(parsed, published.select("source_file", "published_on"), "source_file", "left")
+    # One row per file: bounded by the number of files, so broadcast without counting it.
+    per_file = published.select("source_file", "published_on").dropDuplicates(["source_file"])
+    stamped = parsed.join(F.broadcast(per_file), "source_file", "left")
     ts = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     return stamped.withColumn("ingested_at", ts).select(*RAW_LEG_COLUMNS)
 
