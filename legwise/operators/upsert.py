@@ -1,11 +1,12 @@
 """Incremental merge of newly arrived leg files into the typed leg table.
 
-The typed table is stored as parquet partitioned by ``source_file``. A merge
-types the new files' lines, numbers legs that repeat content already stored
-(the ordinal continues the count of earlier files), and overwrites only the
-partitions of the files it touches. Re-applying a batch rewrites the same
-partitions with the same rows, so a replay after a failure or restart neither
-loses nor duplicates a leg.
+The typed table is stored as parquet partitioned by ``version`` and
+``source_file``; nothing stored is ever deleted. A merge types the new
+files' lines, numbers legs that repeat content already stored (the ordinal
+continues the count of earlier files) and appends the files it touches as a
+new version. Readers take, per file, its newest version, so a leg id is
+upserted: re-applying a batch appends the same rows as a newer version, and
+a replay after a failure or restart neither loses nor duplicates a leg.
 
 Ordinals depend on file order. Files normally arrive in name order; if an
 older file arrives late, stored files named after it are renumbered in the
@@ -35,11 +36,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_legs(spark: SparkSession, store: str) -> DataFrame | None:
-    """The typed table of a store, columns in their declared order."""
+    """The typed table of a store (newest version of each file), columns in
+    their declared order."""
     data = join_path(store, "legs")
     if not _exists(spark, data):
         return None
-    return spark.read.parquet(data).select(*TYPED_LEG_COLUMNS)
+    versions = spark.read.option("basePath", data).parquet(data)
+    # One row per file: bounded by the number of files.
+    newest = versions.groupBy("source_file").agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), ["source_file", "version"], "left_semi").select(*TYPED_LEG_COLUMNS)
 
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
@@ -91,20 +96,14 @@ def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, stagi
         "leg_id", F.concat_ws("#", "leg_hash", F.col("occurrence").cast("string"))
     ).select(*TYPED_LEG_COLUMNS)
 
-    stage = join_path(staging, f"{label}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}")
-    out.write.mode("overwrite").parquet(stage)
+    version = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{label}"
+    stage = join_path(staging, version)
+    out.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
     n = staged.count()
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(join_path(store, "legs"))
-    )
-    log = batch_files.select(
-        "source_file", F.lit(label).alias("batch"), F.current_timestamp().alias("merged_at")
-    )
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-        join_path(store, MERGE_LOG)
+    staged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "source_file").parquet(
+        join_path(store, "legs")
     )
+    log = batch_files.select("source_file", F.lit(version).alias("version"), F.current_timestamp().alias("merged_at"))
+    log.write.mode("append").parquet(join_path(store, MERGE_LOG))
     return n

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from legwise.operators import reports
 from legwise.plans.layers import Layers
-from legwise.session import join_path
 
 
 def sections(layers: Layers) -> dict[str, DataFrame]:
@@ -46,7 +45,9 @@ def _section(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def report_bundle(spark: SparkSession, layers: Layers, folder: str | None = None) -> DataFrame:
+def report_bundle(spark: SparkSession, layers: Layers, path: str | None = None) -> DataFrame:
+    """The bundle as one row per section; also written as JSON lines to the
+    new folder ``path`` when given."""
     rules = json.dumps({k: v for k, v in dataclasses.asdict(layers.params).items()}, default=list)
     parts = [spark.createDataFrame([("rules", 1, rules)], "section string, rows bigint, payload string")]
     parts += [_section(n, df) for n, df in sections(layers).items()]
@@ -54,6 +55,6 @@ def report_bundle(spark: SparkSession, layers: Layers, folder: str | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.withColumn("generated_at", F.current_timestamp())
-    if folder is not None:
-        out.coalesce(1).write.mode("overwrite").json(join_path(folder, "bundle"))
+    if path is not None:
+        out.coalesce(1).write.mode("errorifexists").json(path)
     return out

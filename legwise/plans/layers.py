@@ -87,7 +87,7 @@ class Layers:
         with self._lock:
             if name not in self._tables:
                 df = build()
-                df.write.mode("overwrite").parquet(self.path(name))
+                df.write.mode("errorifexists").parquet(self.path(name))
                 written = self.spark.read.parquet(self.path(name))
                 if after is not None:
                     try:

@@ -8,6 +8,8 @@ report reads the written tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from legwise.operators import assistant_log, reports
@@ -362,7 +364,7 @@ def export_type_mapping(spark: SparkSession, d: str) -> DataFrame:
     from legwise.plans import export
 
     L = _L(spark, d)
-    return export.export_type_mapping(spark, L, L.path("export"))
+    return export.export_type_mapping(spark, L, L.path(f"ddl-{uuid.uuid4().hex[:8]}"))
 
 
 def load_checks(spark: SparkSession, d: str) -> DataFrame:
@@ -395,7 +397,7 @@ def report_bundle(spark: SparkSession, d: str) -> DataFrame:
     from legwise.plans.bundle import report_bundle as run
 
     L = _L(spark, d)
-    return run(spark, L, L.path("report"))
+    return run(spark, L, L.path(f"report-{uuid.uuid4().hex[:8]}"))
 
 
 def table_documentation(spark: SparkSession, d: str) -> DataFrame:

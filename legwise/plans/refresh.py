@@ -2,14 +2,19 @@
 
 Stages: raw (leg lines parsed), typed (legs keyed, duplicate groups),
 reference (aerodromes, carriers, malformed lines, operation codes) and gold
-(dimensions, rules, fact, KPIs). Tables are written under a warehouse folder
-and registered in namespaces named after their layer; running the refresh
-again overwrites them in full. A failed fatal contract stops the run. The CSV
-export and the contract report run last.
+(dimensions, rules, fact, KPIs). Each run writes its tables into a new run
+folder under the warehouse folder and points the tables of the namespaces
+(one per layer) at them, replacing the previous run's tables in full; earlier
+run folders are left as they are. A failed fatal contract stops the run
+before any table is re-pointed. The CSV export and the contract report run
+last.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,20 +84,20 @@ def full_refresh(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Run every stage; return (tables written, export summary, contract report)."""
     root = warehouse or join_path(checkpoint_root(spark), "legwise-warehouse")
+    run = join_path(root, "runs", dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8])
     for layer, db in NAMESPACES.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{join_path(root, layer)}'")
-    layers = Layers(spark, source_dir, params, root=join_path(root, "tables"))
-    counts = []
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{join_path(root, 'catalog', layer)}'")
+    layers = Layers(spark, source_dir, params, root=join_path(run, "tables"))
+    counts = [(name, build_stage(layers, name).count()) for _, name in STAGES]
+    exported = export.gold_csv_export(spark, layers, join_path(run, "export"))
+    report = run_contracts(layers)
+    contracts.raise_if_failed(report)
     for layer, name in STAGES:
-        df = build_stage(layers, name)
         table = f"{NAMESPACES[layer]}.{name}"
+        # The tables are external: dropping one forgets the entry, not the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=layers.path(name), source="parquet")
-        counts.append((name, df.count()))
     written = spark.createDataFrame(counts, "table_name string, rows bigint")
-    exported = export.gold_csv_export(spark, layers, join_path(root, "export"))
-    report = run_contracts(layers)
-    contracts.raise_if_failed(report)
     return written, exported, report
 
 

@@ -101,18 +101,12 @@ def start_daily_counts(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Each micro-batch writes the groups it changed, with their running
-    totals, into its own partition of ``out`` (replays overwrite the same
-    partition); :func:`current_daily_counts` reads the newest total per group."""
+    """Each micro-batch appends the groups it changed, with their running
+    totals, under its batch id (a replayed batch appends the same totals
+    again); :func:`current_daily_counts` reads the newest total per group."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(out)
 
     w = (
         daily_counts(line_stream(spark, landing, files_per_trigger), lateness)

@@ -111,3 +111,17 @@ def test_report_bundle_sections(spark, sf0001):
 def test_documentation_coverage(spark, sf0001):
     d = {r.table_name: r for r in Q.table_documentation(spark, sf0001).collect()}
     assert d["flight_fact"].coverage_pct == 100.0 and d["flight_fact"].has_comment
+
+
+def test_full_refresh_twice_gives_the_same_tables(spark, sf0001, tmp_path):
+    from legwise.plans.refresh import STAGES, full_refresh
+
+    first, _, report = full_refresh(spark, sf0001, warehouse=str(tmp_path / "wh"))
+    second, exported, _ = full_refresh(spark, sf0001, warehouse=str(tmp_path / "wh"))
+    a = {r.table_name: r.rows for r in first.collect()}
+    b = {r.table_name: r.rows for r in second.collect()}
+    assert a == b and len(a) == len(STAGES) == 15
+    assert spark.table("legwise_gold.flight_fact").count() == a["flight_fact"]
+    assert spark.table("legwise_raw.raw_legs").count() == a["raw_legs"]
+    assert exported.count() == 7
+    assert all(r.status == "PASS" for r in report.collect() if r.fatal)
