@@ -125,3 +125,54 @@ def test_full_refresh_twice_gives_the_same_tables(spark, sf0001, tmp_path):
     assert spark.table("legwise_raw.raw_legs").count() == a["raw_legs"]
     assert exported.count() == 7
     assert all(r.status == "PASS" for r in report.collect() if r.fatal)
+
+
+def test_load_checks_match_pipeline_tables(spark, sf0001):
+    L = layers_for(spark, sf0001)
+    got = {r.check: r.value for r in Q.load_checks(spark, sf0001).collect()}
+    a, c, d, k, g = L.airport_dim(), L.carrier_dim(), L.days(), L.daily_kpi(), L.ghosts()
+    for name, df in export.export_sources(L).items():
+        assert got[f"rows_{name}"] == str(df.count())
+    assert got["airports_in_registry"] == str(a.where("in_registry").count())
+    assert got["airports_night_operation"] == str(a.where("operates_at_night").count())
+    assert got["carriers_in_registry"] == str(c.where("in_registry").count())
+    assert got["airports_null_latitude"] == str(a.where("latitude is null").count())
+    assert got["airports_zero_coordinates"] == str(a.where("latitude = 0 and longitude = 0").count())
+    assert got["atypical_flagged"] == str(d.where("atypical").count())
+    lo, hi = k.agg(F.min("day"), F.max("day")).first()
+    assert got["daily_min_day"] == (lo.isoformat() if lo else "") and got["daily_max_day"] == (hi.isoformat() if hi else "")
+    assert got["ghost_pairs_departed"] == str(g.where("with_actual_departure > 0").count())
+
+
+def test_bundle_payload_round_trips(spark, sf0001):
+    import json
+
+    from legwise.operators import reports
+
+    L = layers_for(spark, sf0001)
+    b = {r.section: r for r in Q.report_bundle(spark, sf0001).collect()}
+    hourly = json.loads(b["hourly"].payload)
+    want = [r.asDict() for r in reports.hourly_punctuality_weighted(L.airport_hour_kpi()).orderBy("hour_brt").collect()]
+    assert [h["hour_brt"] for h in hourly] == [w["hour_brt"] for w in want]
+    assert [h["legs"] for h in hourly] == [w["legs"] for w in want]
+    assert json.loads(b["rules"].payload)["punctuality_limit_min"] == 15
+
+
+def test_wide_table_resolves_names(spark, sf0001):
+    L = layers_for(spark, sf0001)
+    wide = Q.wide_flight_table(spark, sf0001)
+    L.fact().createOrReplaceTempView("f")
+    L.airport_dim().createOrReplaceTempView("a")
+    L.carrier_dim().createOrReplaceTempView("c")
+    L.operation_codes().createOrReplaceTempView("o")
+    want = spark.sql("""
+        SELECT f.leg_id, c.carrier_name, oa.airport_name AS origin_airport_name, da.utc_offset AS dest_utc_offset,
+               od.description AS di_description, ol.description AS line_type_description
+        FROM f LEFT JOIN c ON c.carrier_icao = f.carrier_icao
+        LEFT JOIN a oa ON oa.airport_icao = f.origin_icao LEFT JOIN a da ON da.airport_icao = f.dest_icao
+        LEFT JOIN o od ON od.domain = 'codigo_di' AND od.code = f.di_code
+        LEFT JOIN o ol ON ol.domain = 'codigo_tipo_linha' AND ol.code = f.line_type
+    """)
+    got = wide.select(*want.columns)
+    assert got.count() == want.count() == L.fact().count()
+    assert got.exceptAll(want).count() == 0
