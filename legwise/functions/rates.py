@@ -15,10 +15,6 @@ def count_true(flag: Column) -> Column:
     return F.count(F.when(flag, F.lit(1)))
 
 
-def count_known(c: Column) -> Column:
-    return F.count(c)
-
-
 def share_true(flag: Column) -> Column:
     """Share of true among non-NULL values; NULL when none is known."""
     return F.try_divide(count_true(flag).cast("double"), F.nullif(F.count(flag), F.lit(0)))

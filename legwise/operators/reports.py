@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from legwise.config import CANCELLED
 from legwise.functions.rates import count_true, lower_quantile, pct, pct_true, ratio
 from legwise.operators.joins import join_small
-from legwise.operators.kpis import airport_hour_population, not_true
+from legwise.operators.kpis import airport_hour_population
 
 
 def ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:

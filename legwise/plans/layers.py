@@ -13,6 +13,7 @@ Fatal data contracts run when their layer is written, on the written table.
 
 from __future__ import annotations
 
+import logging
 import threading
 from typing import Callable
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT, Params
-from legwise.operators import dimensions, fact as fact_ops, kpis, legs, rules, wide as wide_ops
+from legwise.operators import dimensions, fact as fact_ops, kpis, legs, reports, rules, wide as wide_ops
 from legwise.session import join_path, new_run_folder
 from legwise.sources import leg_files, registries
 from legwise.sources.tables import (
@@ -28,6 +29,9 @@ from legwise.sources.tables import (
 )
 
 
+LOG = logging.getLogger("legwise")
+
+
 class Layers:
     """Lazily materialised tables of one pipeline run over ``source_dir``."""
 
@@ -118,7 +122,13 @@ class Layers:
     def typed_legs(self) -> DataFrame:
         def after(typed):
             self.checks["typing"] = legs.typing_checks(self.raw_legs(), typed)
-            self.warnings += legs.require_typing_contracts(self.checks["typing"])
+            found = legs.require_typing_contracts(self.checks["typing"])
+            unknown = reports.unknown_operation_codes(typed, self.operation_codes()).count()
+            if unknown:
+                found.append(f"{unknown} DI or line-type codes are missing from the operation-code reference")
+            for w in found:
+                LOG.warning(w)
+            self.warnings += found
 
         return self.materialise("typed_legs", lambda: legs.typed_legs(self.raw_legs()), after)
 
