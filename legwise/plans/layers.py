@@ -133,23 +133,38 @@ class Layers:
         return self.materialise("typed_legs", lambda: legs.typed_legs(self.raw_legs()), after)
 
     # -- reference --------------------------------------------------------------
+    def aerodromes_raw(self) -> DataFrame:
+        return self.materialise("aerodromes_raw", lambda: registries.aerodromes_raw(self.registry_lines()))
+
     def aerodromes(self) -> DataFrame:
         return self.materialise(
             "aerodromes",
-            lambda: registries.aerodromes(self.registry_lines()),
+            lambda: registries.aerodromes(self.aerodromes_raw()),
             lambda t: registries.require_unique_keys(t, "aerodromes"),
         )
 
+    def carrier_files(self) -> dict[str, DataFrame]:
+        """Raw carrier table of each registry file, written separately."""
+        return {
+            origin: self.materialise(f"carriers_{origin}", lambda f=f: registries.carrier_file(self.registry_lines(), f))
+            for f, origin in registries.CARRIER_FILES.items()
+        }
+
     def carriers(self) -> DataFrame:
+        parts = self.carrier_files()
+
+        def build():
+            out = None
+            for df in parts.values():
+                out = df if out is None else out.unionByName(df)
+            return out
+
         def after(t):
-            parts = self.registry_lines().where(
-                F.col("source_file").isin(list(registries.CARRIER_FILES)) & (F.col("line_no") >= 3)
-            ).count()
-            if t.count() != parts:
+            if t.count() != sum(p.count() for p in parts.values()):
                 raise leg_files.ContractError("carrier union rows differ from the sum of both files")
             registries.require_unique_keys(t, "carriers")
 
-        return self.materialise("carriers", lambda: registries.carriers(self.registry_lines()), after)
+        return self.materialise("carriers", build, after)
 
     def operation_codes_ref(self) -> DataFrame:
         return self.materialise(

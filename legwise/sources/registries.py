@@ -38,39 +38,36 @@ def _file_dates(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("source_file", first_iso_date(F.col("line")).alias("published_on"))
 
 
-def aerodromes(registry_lines: DataFrame) -> DataFrame:
-    """Typed aerodrome table, one row per data line of the public registry.
+AERODROME_RAW_COLUMNS = (
+    "icao", "ciad", "name", "city", "state", "served_city", "served_state", "lat_decimal_text", "lon_decimal_text",
+    "latitude_dms", "longitude_dms", "altitude_text", "day_operation", "night_operation", "status", "valid_until",
+)
+
+
+def aerodromes_raw(registry_lines: DataFrame) -> DataFrame:
+    """Raw aerodrome table: the sixteen fields of each data line as text.
 
     Every line is decoded as ISO-8859-1 (lines saved in UTF-8 stay garbled, as
     the source delivers them) and split on every ``;``: a double quote is the
-    arc-second sign here, not a quote. Coordinates are read only from plain
-    decimal numbers; the altitude uses a decimal comma.
+    arc-second sign here, not a quote. Missing or empty fields are NULL.
     """
     lines = decoded_registry_lines(registry_lines.where(F.col("source_file") == AERODROME_FILE))
     data = lines.where(F.col("line_no") >= 3).select("source_file", "line_no", split_plain(F.col("line"), ";").alias("_f"))
-
-    def f(k):
-        return field(F.col("_f"), k)
-
-    typed = data.select(
-        f(1).alias("icao"),
-        f(2).alias("ciad"),
-        f(3).alias("name"),
-        f(4).alias("city"),
-        f(5).alias("state"),
-        f(6).alias("served_city"),
-        f(7).alias("served_state"),
-        plain_decimal(f(8)).alias("latitude"),
-        plain_decimal(f(9)).alias("longitude"),
-        f(10).alias("latitude_dms"),
-        f(11).alias("longitude_dms"),
-        comma_decimal(f(12)).alias("altitude_m"),
-        f(14).alias("night_operation"),
-        "source_file",
-    )
-    return join_small(typed, _file_dates(lines), "source_file", "left").select(
-        "icao", "ciad", "name", "city", "state", "served_city", "served_state", "latitude", "longitude",
-        "latitude_dms", "longitude_dms", "altitude_m", "night_operation", "source_file", "published_on",
+    cols = [field(F.col("_f"), k + 1).alias(name) for k, name in enumerate(AERODROME_RAW_COLUMNS)]
+    typed = data.select("source_file", "line_no", *cols)
+    return join_small(typed, _file_dates(lines), "source_file", "left")
+
+
+def aerodromes(raw: DataFrame) -> DataFrame:
+    """Typed aerodrome table from the raw one: coordinates only from plain
+    decimal numbers with a point, altitude with a decimal comma."""
+    return raw.select(
+        "icao", "ciad", "name", "city", "state", "served_city", "served_state",
+        plain_decimal(F.col("lat_decimal_text")).alias("latitude"),
+        plain_decimal(F.col("lon_decimal_text")).alias("longitude"),
+        "latitude_dms", "longitude_dms",
+        comma_decimal(F.col("altitude_text")).alias("altitude_m"),
+        "night_operation", "source_file", "published_on",
     )
 
 
@@ -79,14 +76,19 @@ def _carrier_fields(line):
     return F.split(inner, '";"', -1)
 
 
-def carriers(registry_lines: DataFrame) -> DataFrame:
-    """Union of the national and foreign carrier registries tagged by origin.
+def carrier_file(registry_lines: DataFrame, file_name: str) -> DataFrame:
+    """Raw carrier table of one registry file, tagged by its origin.
 
     Fields are split on the three-character sequence ``";"``; quotes inside a
     field stay as text. Malformed lines are kept (12 fields give NULL for the
     13th, extra fields are ignored).
     """
-    names = list(CARRIER_FILES)
+    return carriers(registry_lines, [file_name])
+
+
+def carriers(registry_lines: DataFrame, files: list[str] | None = None) -> DataFrame:
+    """Carrier registries (both by default) in one table tagged by origin."""
+    names = list(CARRIER_FILES) if files is None else list(files)
     origin = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(CARRIER_FILES[n]))])
     lines = decoded_registry_lines(registry_lines.where(F.col("source_file").isin(names)))
     data = lines.where(F.col("line_no") >= 3).select("source_file", "line_no", _carrier_fields(F.col("line")).alias("_f"))
