@@ -17,15 +17,13 @@ from legwise.operators.joins import join_small
 from legwise.operators.kpis import airport_hour_population
 
 
-def ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
-    """The first k rows in ``order`` with rank 1..k (all rows if k is None).
+def ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
+    """The first k rows in ``order`` with rank 1..k.
 
-    With k set the sort is a bounded top-k; the rank window then runs over at
-    most k rows.
+    The sort is a bounded top-k (``TakeOrderedAndProject``); the rank window
+    then runs over at most k rows.
     """
-    top = df.orderBy(*order)
-    if k is not None:
-        top = top.limit(k)
+    top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -317,6 +315,14 @@ def ghost_summary(ghosts: DataFrame, typed: DataFrame) -> DataFrame:
     )
 
 
+def named_ghost_flights(ghosts: DataFrame, carrier_dim: DataFrame) -> DataFrame:
+    """All ghost pairs with the carrier's name, most occurrences first."""
+    names = carrier_dim.select("carrier_icao", "carrier_name")
+    return join_small(ghosts, names, "carrier_icao", "left").orderBy(
+        F.col("occurrences").desc(), "carrier_icao", "flight_number"
+    )
+
+
 def top_ghost_flights(ghosts: DataFrame, carrier_dim: DataFrame, k: int = 20) -> DataFrame:
     top = ranked(ghosts, [F.col("occurrences").desc(), F.col("carrier_icao").asc(), F.col("flight_number").asc()], k)
     names = carrier_dim.select("carrier_icao", "carrier_name")

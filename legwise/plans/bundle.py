@@ -26,12 +26,12 @@ def sections(layers: Layers) -> dict[str, DataFrame]:
         "summary": reports.national_summary(fact),
         "hourly": reports.hourly_punctuality_weighted(ahk).orderBy("hour_brt"),
         "heatmap": reports.weekday_hour_heatmap(ahk).orderBy("weekday_no", "hour_brt"),
-        "carriers": reports.carrier_cancellation_ranking(fact, layers.carrier_dim()).orderBy(F.col("raw_cancel_pct").desc(), "carrier_icao"),
+        "carriers": reports.carrier_cancellation_ranking(fact, layers.carrier_dim()).orderBy(F.col("records").desc(), "carrier_icao"),
         "monthly": reports.monthly_series(fact).orderBy("month"),
         "routes": reports.route_rollup(layers.route_month_kpi()).orderBy(F.col("index").desc_nulls_last(), "route", "carrier_icao"),
         "airports": reports.airport_summary(fact, layers.airport_dim()).orderBy("airport_icao"),
         "days": layers.days().orderBy("day"),
-        "ghosts": reports.top_ghost_flights(layers.ghosts(), layers.carrier_dim()),
+        "ghosts": reports.named_ghost_flights(layers.ghosts(), layers.carrier_dim()),
     }
 
 
