@@ -382,9 +382,16 @@ def load_scoreboard(spark: SparkSession, d: str) -> DataFrame:
 
 
 def data_contract_report(spark: SparkSession, d: str) -> DataFrame:
+    """Contracts as one table. Uses the session's pipeline when its layers
+    build; when a fatal contract stops them, reports from layers that record
+    failures instead of stopping."""
     from legwise.plans.refresh import run_contracts
+    from legwise.sources.leg_files import ContractError
 
-    return run_contracts(layers_for(spark, d, strict=False))
+    try:
+        return run_contracts(layers_for(spark, d))
+    except ContractError:
+        return run_contracts(layers_for(spark, d, strict=False))
 
 
 def full_refresh_run(spark: SparkSession, d: str) -> DataFrame:

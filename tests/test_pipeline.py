@@ -176,3 +176,32 @@ def test_wide_table_resolves_names(spark, sf0001):
     got = wide.select(*want.columns)
     assert got.count() == want.count() == L.fact().count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_contract_report_on_broken_input(spark, tmp_path, sf0001):
+    """A leg file whose header lacks a name: the pipeline stops, the report
+    lists the failure and raises only when asked."""
+    import shutil
+
+    from legwise.operators.contracts import raise_if_failed
+    from legwise.sources.leg_files import ContractError
+
+    src = tmp_path / "src"
+    src.mkdir()
+    for t in ("registry_lines", "operation_codes", "agent_requests", "service_keys"):
+        shutil.copy(f"{sf0001}/{t}.parquet", src / f"{t}.parquet")
+    lines = spark.read.parquet(f"{sf0001}/leg_file_lines.parquet")
+    first = sorted(r[0] for r in lines.select("source_file").distinct().collect())[0]
+    broken = lines.withColumn(
+        "line",
+        F.when((F.col("source_file") == first) & (F.col("line_no") == 2), F.regexp_replace("line", '"Flight Status";', ""))
+        .otherwise(F.col("line")),
+    )
+    broken.write.parquet(str(src / "leg_file_lines.parquet"))
+    with pytest.raises(ContractError):
+        Q.leg_file_ingest(spark, str(src)).count()
+    report = Q.data_contract_report(spark, str(src))
+    r = {x.contract: x for x in report.collect()}
+    assert r["required_columns"].value == 1 and r["required_columns"].status == "FAIL"
+    with pytest.raises(ContractError):
+        raise_if_failed(report)
