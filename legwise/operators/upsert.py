@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.operators.legs import ORDINAL_BLOCK_LINES, TYPED_LEG_COLUMNS, type_legs
+from legwise.operators.joins import join_small
 from legwise.operators.ordinal import ordinal_within_key
 from legwise.session import join_path
 from legwise.sources.leg_files import ingest_leg_files
@@ -73,11 +74,15 @@ def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, stagi
         # Stored files named after the first new file are renumbered too.
         later = stored.where(F.col("source_file") > F.lit(first)).join(batch_files, "source_file", "left_anti")
         redo = new_typed.unionByName(later.drop("occurrence", "leg_id"))
+        # Legs of earlier files per content hash, aggregated map-side, then
+        # kept only for hashes of this merge (both sides one row per hash).
+        merged_hashes = redo.select("leg_hash").distinct()
         before = (
             stored.where(F.col("source_file") < F.lit(first))
-            .join(batch_files, "source_file", "left_anti")
+            .join(F.broadcast(batch_files), "source_file", "left_anti")
             .groupBy("leg_hash")
             .agg(F.count(F.lit(1)).alias("_before"))
+            .join(merged_hashes, "leg_hash", "left_semi")
         )
 
     numbered = ordinal_within_key(
@@ -88,7 +93,9 @@ def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, stagi
         out="_rank",
     )
     if before is not None:
-        numbered = numbered.join(before, "leg_hash", "left")
+        # Broadcast when small; otherwise a sort-merge join whose skewed
+        # partitions adaptive execution splits.
+        numbered = join_small(numbered, before, "leg_hash", "left")
         occ = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
     else:
         occ = F.col("_rank")
