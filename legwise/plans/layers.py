@@ -54,6 +54,7 @@ class Layers:
         self.params = params
         self.root = root or new_run_folder(spark, "layers")
         self._tables: dict[str, DataFrame] = {}
+        self._failed: dict[str, Exception] = {}
         self._lock = threading.RLock()
         self.warnings: list[str] = []
         self.checks: dict = {}
@@ -89,6 +90,8 @@ class Layers:
         strict (the contract report then shows it).
         """
         with self._lock:
+            if name in self._failed:
+                raise self._failed[name]
             if name not in self._tables:
                 df = build()
                 df.write.mode("errorifexists").parquet(self.path(name))
@@ -98,6 +101,7 @@ class Layers:
                         after(written)
                     except leg_files.ContractError as e:
                         if self.strict:
+                            self._failed[name] = e
                             raise
                         self.failures.append(f"{name}: {e}")
                 self._tables[name] = written

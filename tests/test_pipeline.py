@@ -200,6 +200,8 @@ def test_contract_report_on_broken_input(spark, tmp_path, sf0001):
     broken.write.parquet(str(src / "leg_file_lines.parquet"))
     with pytest.raises(ContractError):
         Q.leg_file_ingest(spark, str(src)).count()
+    with pytest.raises(ContractError):
+        Q.flight_fact(spark, str(src))
     report = Q.data_contract_report(spark, str(src))
     r = {x.contract: x for x in report.collect()}
     assert r["required_columns"].value == 1 and r["required_columns"].status == "FAIL"
