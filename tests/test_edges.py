@@ -180,3 +180,19 @@ def test_speed_bounds_are_plausible(spark):
     got = {r.sched_duration_min: r.implausible_speed for r in f.collect()}
     assert got == {60: False, 7: False, 61: True, 6: True}
     assert (lo, hi) == (200.0, 950.0)
+
+
+def test_ordinal_of_a_hot_key_is_numbered_in_bounded_pieces(spark):
+    """One key holds most rows; pieces of 5,000 lines keep every window
+    partition bounded and the numbering equals a global row number."""
+    n = 60_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), (F.col("id") % 7).cast("string"))).otherwise(F.lit("hot")).alias("k"),
+        F.concat(F.lit("f"), (F.col("id") % 3).cast("string")).alias("file"),
+        (F.col("id") * 7 % n).alias("line"),
+    )
+    got = ordinal_within_key(df, ["k"], ["file", "line"], [F.col("file"), F.floor(F.col("line") / 5000)], "o")
+    want = df.withColumn("o", F.row_number().over(Window.partitionBy("k").orderBy("file", "line")))
+    assert got.exceptAll(want).count() == 0 and got.count() == n
+    sizes = df.groupBy("k", "file", F.floor(F.col("line") / 5000)).count().agg(F.max("count")).first()[0]
+    assert sizes <= 5000
