@@ -12,6 +12,7 @@ def requests(spark, rows):
     )
 
 
+# SQL texts below are made up for the test.
 GUARD_CASES = [
     ("SELECT * FROM t", True, "ok", None, "SELECT * FROM t\nLIMIT 500"),
     ("  select a from t limit 20 ;  ", True, "ok", None, "select a from t limit 20"),
@@ -49,6 +50,7 @@ def test_reason_counts_and_retries(spark):
 
 
 def test_rule_tags_lists_all_rules(spark):
+    # Logged SQL made up for the test.
     log = requests(spark, [
         ("q", "select ENTRA_EM_CANCELAMENTO, voo_cancelado_x from t", None),
         ("q", "select percentile_approx(a, .9), dia_atipico from t", None),
@@ -76,6 +78,7 @@ def test_secret_redaction(spark):
 
 
 def test_question_normalisation(spark):
+    # Questions made up for the test.
     log = requests(spark, [("  Top\t10\n rotas  ", None, None), ("oi", None, None), (None, None, None),
                            ("x" * 501, None, None), ("a b", None, None), (" é ok　", None, None)])
     r = {x.request_id: x for x in A.question_normalisation(log).collect()}

@@ -19,6 +19,7 @@ HEADER = ('"Carrier ICAO";"Flight Number";"Authorization Code (DI)";"Line Type C
 
 
 def leg_line(*fields):
+    """A quoted leg-file data line; tests build their own, made up for the test."""
     return ";".join(f'"{f}"' for f in fields)
 
 

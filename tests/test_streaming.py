@@ -13,6 +13,7 @@ from tests.test_edges import leg_line, lines_frame
 
 
 def _files():
+    """Leg files made up for the test: repeats, a late leg, a short line."""
     rep = leg_line("AAA", "1", "0", "N", "SBAA", "SBBB", "2025-01-31 23:00:00", "", "2025-02-01 01:00:00", "", "CANCELADO", "")
     late = leg_line("BBB", "2", "0", "N", "SBAA", "SBBB", "2025-01-20 10:00:00", "2025-01-20 10:05:00", "2025-01-20 11:00:00",
                     "2025-01-20 11:02:00", "REALIZADO", "")
