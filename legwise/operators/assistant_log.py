@@ -84,8 +84,11 @@ def sql_guard_audit(requests: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 
 def sql_guard_reason_counts(audit: DataFrame) -> DataFrame:
-    per = audit.groupBy("reason").agg(F.count_distinct("request_id").alias("requests"))
-    total = audit.agg(F.count_distinct("request_id").alias("total"))
+    """Requests per verdict reason and their share of all audited requests.
+    The audit holds one row per request, so plain counts (aggregated before
+    the shuffle) are counts of distinct requests."""
+    per = audit.groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
+    total = audit.agg(F.count(F.lit(1)).alias("total"))
     return per.crossJoin(F.broadcast(total)).select(
         "reason", (F.col("reason") == "ok").alias("accepted"), "requests",
         (F.col("requests") / F.col("total")).alias("share"),
