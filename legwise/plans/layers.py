@@ -55,6 +55,7 @@ class Layers:
         self.root = root or new_run_folder(spark, "layers")
         self._tables: dict[str, DataFrame] = {}
         self._failed: dict[str, Exception] = {}
+        self.partitioning: dict[str, str] = {}
         self._lock = threading.RLock()
         self.warnings: list[str] = []
         self.checks: dict = {}
@@ -82,20 +83,35 @@ class Layers:
     def path(self, name: str) -> str:
         return join_path(self.root, name)
 
-    def materialise(self, name: str, build: Callable[[], DataFrame], after: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def materialise(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        after: Callable[[DataFrame], None] | None = None,
+        partition_by: str | None = None,
+    ) -> DataFrame:
         """Write ``build()`` once as the table ``name`` and read it back.
 
         ``after`` runs the layer's fatal contracts on the written table; a
         failure stops the run, or is only recorded when the layers are not
-        strict (the contract report then shows it).
+        strict (the contract report then shows it). ``partition_by`` writes
+        one folder per value of that column (the leg-grain tables use the
+        planned month), so queries on a period read only its folders; the
+        table is read back with its own column order and types.
         """
         with self._lock:
             if name in self._failed:
                 raise self._failed[name]
             if name not in self._tables:
                 df = build()
-                df.write.mode("errorifexists").parquet(self.path(name))
+                writer = df.write.mode("errorifexists")
+                if partition_by:
+                    writer = writer.partitionBy(partition_by)
+                writer.parquet(self.path(name))
                 written = self.spark.read.parquet(self.path(name))
+                if partition_by:
+                    self.partitioning[name] = partition_by
+                    written = written.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
                 if after is not None:
                     try:
                         after(written)
@@ -210,6 +226,7 @@ class Layers:
             "flight_fact",
             lambda: fact_ops.build_fact(self.typed_legs(), self.ghosts(), self.days(), self.airport_dim(), self.params),
             after,
+            partition_by="month_start",
         )
 
     def route_month_kpi(self) -> DataFrame:
@@ -230,6 +247,7 @@ class Layers:
             "wide_flight_table",
             lambda: wide_ops.wide_flight_table(self.fact(), self.airport_dim(), self.carrier_dim(), self.operation_codes()),
             after,
+            partition_by="month_start",
         )
 
 

@@ -97,6 +97,8 @@ def full_refresh(
         # The tables are external: dropping one forgets the entry, not the files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=layers.path(name), source="parquet")
+        if name in layers.partitioning:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     written = spark.createDataFrame(counts, "table_name string, rows bigint")
     return written, exported, report
 

@@ -111,6 +111,8 @@ def test_report_bundle_sections(spark, sf0001):
 def test_documentation_coverage(spark, sf0001):
     d = {r.table_name: r for r in Q.table_documentation(spark, sf0001).collect()}
     assert d["flight_fact"].coverage_pct == 100.0 and d["flight_fact"].has_comment
+    assert spark.table("legwise_docs.flight_fact").count() == layers_for(spark, sf0001).fact().count()
+    assert spark.table("legwise_docs.typed_legs").count() == layers_for(spark, sf0001).typed_legs().count()
 
 
 def test_full_refresh_twice_gives_the_same_tables(spark, sf0001, tmp_path):
