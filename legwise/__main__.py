@@ -8,9 +8,11 @@ jobs.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import sys
 
+from legwise.config import DEFAULT, Params
 from legwise.plans import queries
 from legwise.session import build_session
 
@@ -22,6 +24,18 @@ def jobs() -> dict:
     }
 
 
+def parse_params(items: list[str]) -> Params:
+    """``NAME=VALUE`` overrides, each value converted to the field's type."""
+    kinds = {f.name: type(getattr(DEFAULT, f.name)) for f in dataclasses.fields(Params)}
+    changes = {}
+    for item in items:
+        name, _, value = item.partition("=")
+        if name not in kinds or kinds[name] is tuple:
+            raise SystemExit(f"unknown or structured parameter: {name}")
+        changes[name] = kinds[name](value)
+    return DEFAULT.with_(**changes)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="legwise", description="Run a flight-leg analytics job on Spark.")
     p.add_argument("job", nargs="?")
@@ -30,14 +44,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=0, help="print this many rows")
     p.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
     p.add_argument("--list", action="store_true", help="list the jobs")
+    p.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                   help="override a threshold of legwise.Params, e.g. atypical_min_legs=50")
     a = p.parse_args(argv)
     if a.list or not a.job:
         print("\n".join(sorted(jobs())))
         return 0
     if a.job not in jobs() or not a.source_dir:
         p.error("give a job from --list and a source folder")
+    params = parse_params(a.param)
     spark = build_session("legwise-" + a.job, master=a.master)
-    df = jobs()[a.job](spark, a.source_dir)
+    with queries.using(params):
+        df = jobs()[a.job](spark, a.source_dir)
     if a.out:
         df.write.mode("errorifexists").parquet(a.out)
     if a.show or not a.out:

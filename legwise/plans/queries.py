@@ -8,10 +8,14 @@ report reads the written tables.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwise.config import DEFAULT, Params
 from legwise.operators import assistant_log, reports
 from legwise.plans.layers import layers_for
 from legwise.sources import registries
@@ -19,8 +23,22 @@ from legwise.operators.fact import DISTANCE_COLUMNS, LOCAL_TIME_COLUMNS, POPULAT
 from legwise.operators.kpis import route_delay_quantiles_approx as _rdq
 
 
+_PARAMS: ContextVar[Params] = ContextVar("legwise_params", default=DEFAULT)
+
+
+@contextmanager
+def using(params: Params):
+    """Run the named jobs with other thresholds, e.g.
+    ``with using(Params(atypical_min_legs=50)): atypical_days(spark, d)``."""
+    token = _PARAMS.set(params)
+    try:
+        yield params
+    finally:
+        _PARAMS.reset(token)
+
+
 def _L(spark, d):
-    return layers_for(spark, d)
+    return layers_for(spark, d, _PARAMS.get())
 
 
 # ---- ingest and typing -----------------------------------------------------------
@@ -301,7 +319,8 @@ def similar_mean_different_tail(spark: SparkSession, d: str) -> DataFrame:
 # ---- assistant log -------------------------------------------------------------------------
 
 def sql_guard_audit(spark: SparkSession, d: str) -> DataFrame:
-    return assistant_log.sql_guard_audit(_L(spark, d).agent_requests())
+    L = _L(spark, d)
+    return assistant_log.sql_guard_audit(L.agent_requests(), L.params)
 
 
 def sql_guard_reason_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -314,11 +333,12 @@ def sql_rule_tags(spark: SparkSession, d: str) -> DataFrame:
 
 def secret_redaction(spark: SparkSession, d: str) -> DataFrame:
     L = _L(spark, d)
-    return assistant_log.secret_redaction(L.agent_requests(), L.service_keys())
+    return assistant_log.secret_redaction(L.agent_requests(), L.service_keys(), L.params)
 
 
 def question_normalisation(spark: SparkSession, d: str) -> DataFrame:
-    return assistant_log.question_normalisation(_L(spark, d).agent_requests())
+    L = _L(spark, d)
+    return assistant_log.question_normalisation(L.agent_requests(), L.params)
 
 
 # ---- incremental loading ----------------------------------------------------------------------
@@ -389,9 +409,9 @@ def data_contract_report(spark: SparkSession, d: str) -> DataFrame:
     from legwise.sources.leg_files import ContractError
 
     try:
-        return run_contracts(layers_for(spark, d))
+        return run_contracts(_L(spark, d))
     except ContractError:
-        return run_contracts(layers_for(spark, d, strict=False))
+        return run_contracts(layers_for(spark, d, _PARAMS.get(), strict=False))
 
 
 def full_refresh_run(spark: SparkSession, d: str) -> DataFrame:

@@ -209,3 +209,13 @@ def test_contract_report_on_broken_input(spark, tmp_path, sf0001):
     assert r["required_columns"].value == 1 and r["required_columns"].status == "FAIL"
     with pytest.raises(ContractError):
         raise_if_failed(report)
+
+
+def test_threshold_override(spark, sf001):
+    from legwise.config import Params
+
+    default = Q.atypical_days(spark, sf001).count()
+    with Q.using(Params(atypical_min_legs=40)):
+        lowered = Q.atypical_days(spark, sf001).count()
+    assert default == 0 and lowered > 300
+    assert Q.atypical_days(spark, sf001).count() == 0
