@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from legwise.operators.legs import ORDINAL_BLOCK_LINES, TYPED_LEG_COLUMNS, type_legs
 from legwise.operators.joins import join_small
 from legwise.operators.ordinal import ordinal_within_key
-from legwise.session import join_path
+from legwise.session import join_path, pin_utc
 from legwise.sources.leg_files import ingest_leg_files
 
 MERGE_LOG = "_merged_files"
@@ -60,6 +60,7 @@ def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, stagi
     ``staging`` is a folder this run owns, used to cut lineage before the
     partitions are overwritten. Returns the number of legs written.
     """
+    pin_utc(spark)
     new_typed = type_legs(ingest_leg_files(new_lines)).drop("occurrence", "leg_id")
     batch_files = new_typed.select("source_file").distinct()
     first = new_lines.agg(F.min("source_file")).first()[0]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT, Params
 from legwise.operators import dimensions, fact as fact_ops, kpis, legs, reports, rules, wide as wide_ops
-from legwise.session import join_path, new_run_folder
+from legwise.session import join_path, new_run_folder, pin_utc
 from legwise.sources import leg_files, registries
 from legwise.sources.tables import (
     AGENT_REQUESTS, LEG_LINES, OPERATION_CODES, REGISTRY_LINES, SERVICE_KEYS, read_table,
@@ -44,10 +44,7 @@ class Layers:
         strict: bool = True,
     ):
         self.spark = spark
-        # Source times are wall-clock values without zone; minute arithmetic
-        # and formatting must not pass through a zone with daylight saving.
-        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        pin_utc(spark)
         self.strict = strict
         self.failures: list[str] = []
         self.source_dir = source_dir

@@ -40,6 +40,14 @@ def build_session(app: str = "legwise", master: str | None = None, shuffle_parti
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Source times are wall-clock values without zone. Minute arithmetic,
+    formatting and day windows cast them through the session time zone, which
+    must not have daylight-saving rules: the jobs run with the zone set to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

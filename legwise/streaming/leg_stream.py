@@ -26,7 +26,7 @@ from legwise.config import CANCELLED, FLOWN, LEG_FIELDS
 from legwise.functions.text import field, split_quoted_semicolon
 from legwise.functions.timecols import parse_wall_clock
 from legwise.operators.upsert import merge_leg_files
-from legwise.session import join_path
+from legwise.session import join_path, pin_utc
 from legwise.sources.tables import SCHEMAS, LEG_LINES
 
 COUNT_COLUMNS = ("sched_date", "carrier_icao", "legs", "cancelled", "flown")
@@ -54,6 +54,7 @@ def start_leg_upsert(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
+    pin_utc(spark)
     staging = join_path(checkpoint, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -105,6 +106,8 @@ def start_daily_counts(
     totals, under its batch id (a replayed batch appends the same totals
     again); :func:`current_daily_counts` reads the newest total per group."""
 
+    pin_utc(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(out)
 

@@ -197,3 +197,18 @@ def test_ordinal_of_a_hot_key_is_numbered_in_bounded_pieces(spark):
     assert got.exceptAll(want).count() == 0 and got.count() == n
     sizes = df.groupBy("k", "file", F.floor(F.col("line") / 5000)).count().agg(F.max("count")).first()[0]
     assert sizes <= 5000
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    same = leg_line("AAA", "1", "0", "N", "SBAA", "SBBB", "2025-02-16 00:30:00", "2025-02-16 01:45:00",
+                    "2025-02-16 03:00:00", "", "REALIZADO", "")
+    lines = lines_frame(spark, {"legs_202502_p00.csv": [same]})
+    from legwise.session import pin_utc
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # had daylight saving
+    try:
+        pin_utc(spark)
+        r = typed_legs(ingest_leg_files(lines)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r.dep_delay_min == 75 and r.sched_date == dt.date(2025, 2, 16)
