@@ -82,32 +82,37 @@ def typed_legs(raw: DataFrame) -> DataFrame:
 
 
 def typing_checks(raw: DataFrame, typed: DataFrame) -> dict:
-    """Counts behind the typing contracts, from two passes over the tables.
+    """Counts behind the typing contracts, from one scan of the typed legs.
 
-    One aggregation over the typed legs gives rows, status-domain and duration
-    violations; one aggregation by content hash gives duplicated hashes and
-    duplicated ids (a hash whose ordinals repeat).
+    Legs are counted per (hash, ordinal), then per hash, then overall: a
+    repeated (hash, ordinal) is a repeated leg id, a hash held by several legs
+    is a source repeat. Each level aggregates before its shuffle, so a hash
+    holding many legs is combined map-side.
     """
-    s = typed.agg(
-        F.count(F.lit(1)).alias("typed_rows"),
-        F.count(F.when(F.col("flight_status").isNotNull() & ~F.col("flight_status").isin(FLOWN, CANCELLED), 1)).alias(
-            "status_outside_domain"
-        ),
-        F.count(F.when(F.col("sched_duration_min") < 0, 1)).alias("negative_duration"),
-    ).first()
-    per_hash = typed.groupBy("leg_hash").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("occurrence").alias("d")
+    bad_status = F.col("flight_status").isNotNull() & ~F.col("flight_status").isin(FLOWN, CANCELLED)
+    per_id = typed.groupBy("leg_hash", "occurrence").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(bad_status, 1)).alias("bad"),
+        F.count(F.when(F.col("sched_duration_min") < 0, 1)).alias("neg"),
+    )
+    per_hash = per_id.groupBy("leg_hash").agg(
+        F.sum("n").alias("n"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("dup_id"),
+        F.sum("bad").alias("bad"),
+        F.sum("neg").alias("neg"),
     )
     h = per_hash.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.count(F.when(F.col("n") > 1, 1)).alias("dup_hash"),
-        F.coalesce(F.sum(F.when(F.col("n") > F.col("d"), 1)), F.lit(0)).alias("dup_id"),
+        F.coalesce(F.sum("dup_id"), F.lit(0)).alias("dup_id"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("neg"),
     ).first()
-    raw_rows = raw.count()
     return {
-        "raw_rows": raw_rows,
-        "typed_rows": s["typed_rows"],
-        "status_outside_domain": s["status_outside_domain"],
-        "negative_duration": s["negative_duration"],
+        "raw_rows": raw.count(),
+        "typed_rows": h["rows"],
+        "status_outside_domain": h["bad"],
+        "negative_duration": h["neg"],
         "duplicate_leg_hash": h["dup_hash"],
         "duplicate_leg_id": h["dup_id"],
     }

@@ -212,3 +212,18 @@ def test_results_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert r.dep_delay_min == 75 and r.sched_date == dt.date(2025, 2, 16)
+
+
+def test_typing_checks_count_violations(spark):
+    from legwise.operators.legs import typing_checks
+
+    rows = [
+        {"leg_hash": "h", "occurrence": 1, "flight_status": "REALIZADO", "sched_duration_min": 10},
+        {"leg_hash": "h", "occurrence": 1, "flight_status": "ATRASADO", "sched_duration_min": -5},
+        {"leg_hash": "h", "occurrence": 2, "flight_status": None, "sched_duration_min": None},
+        {"leg_hash": "g", "occurrence": 1, "flight_status": "CANCELADO", "sched_duration_min": -1},
+    ]
+    typed = typed_frame(spark, rows)
+    c = typing_checks(typed, typed)
+    assert c == {"raw_rows": 4, "typed_rows": 4, "status_outside_domain": 1, "negative_duration": 2,
+                 "duplicate_leg_hash": 1, "duplicate_leg_id": 1}
