@@ -18,6 +18,7 @@ from legwise.session import build_session
 
 
 def jobs() -> dict:
+    """Named jobs of ``legwise.plans.queries`` by name."""
     return {
         n: f for n, f in inspect.getmembers(queries, inspect.isfunction)
         if f.__module__ == queries.__name__ and not n.startswith("_")
@@ -48,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
                    help="override a threshold of legwise.Params, e.g. atypical_min_legs=50")
     a = p.parse_args(argv)
     if a.list or not a.job:
-        print("\n".join(sorted(jobs())))
+        for name, f in sorted(jobs().items()):
+            doc = (f.__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34s} {doc}")
         return 0
     if a.job not in jobs() or not a.source_dir:
         p.error("give a job from --list and a source folder")

@@ -43,6 +43,7 @@ def reliability_index(on_time, cancel_share, p90, params: Params = DEFAULT):
 
 
 def route_month_kpi(fact: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Route x carrier x month KPI: punctuality, cancellation, delay quantiles, reliability index."""
     g = route_month_population(fact).groupBy(*ROUTE_MONTH_KEYS).agg(
         F.max("distance_band").alias("distance_band"),
         F.max("km").alias("km"),
@@ -81,6 +82,7 @@ def route_delay_quantiles_approx(fact: DataFrame, params: Params = DEFAULT, accu
 
 
 def daily_kpi(fact: DataFrame) -> DataFrame:
+    """Daily KPI per carrier, scope and atypical flag with separate numerators and denominators."""
     pop = fact.where(
         F.col("sched_date").isNotNull() & not_true("implausible_speed") & ~F.col("agency_duplicate") & ~F.col("source_repeat")
     )
@@ -104,6 +106,7 @@ def airport_hour_population(fact: DataFrame) -> DataFrame:
 
 
 def airport_hour_kpi(fact: DataFrame) -> DataFrame:
+    """Departure punctuality per origin airport, hour and weekday on normal days."""
     g = airport_hour_population(fact).groupBy(
         F.col("origin_icao").alias("airport_icao"), "hour_brt", "local_hour_origin", "weekday_name", "weekday_no"
     ).agg(

@@ -30,6 +30,7 @@ def ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 # ---- airports ---------------------------------------------------------------
 
 def airport_summary(fact: DataFrame, airport_dim: DataFrame, min_legs: int = 100) -> DataFrame:
+    """Per origin airport with enough legs: place, coordinates, offset and departure punctuality."""
     per = fact.groupBy(F.col("origin_icao").alias("airport_icao")).agg(
         F.count(F.lit(1)).alias("legs"), pct_true(F.col("punctual_departure")).alias("punctuality_pct")
     ).where(F.col("legs") >= min_legs)
@@ -51,6 +52,7 @@ def weighted_pct(value: str, weight: str = "legs") -> Column:
 
 
 def airport_map_points(airport_hour_kpi: DataFrame, airport_dim: DataFrame, min_legs: int = 500) -> DataFrame:
+    """Located airports with enough normal-day departures and their leg-weighted punctuality."""
     per = airport_hour_kpi.groupBy("airport_icao").agg(
         F.sum("legs").alias("legs"), weighted_pct("punctuality_pct").alias("punctuality_pct")
     )
@@ -68,6 +70,7 @@ def airport_map_points(airport_hour_kpi: DataFrame, airport_dim: DataFrame, min_
 
 
 def airport_peak_hour(fact: DataFrame, airport_dim: DataFrame, airports: list[str] | None = None) -> DataFrame:
+    """Each origin airport's busiest departure hour on the source and local clocks."""
     f = fact.where(F.col("local_hour_origin").isNotNull())
     if airports:
         f = f.where(F.col("origin_icao").isin(list(airports)))
@@ -84,6 +87,7 @@ def airport_peak_hour(fact: DataFrame, airport_dim: DataFrame, airports: list[st
 
 
 def night_window_by_airport(airport_hour_kpi: DataFrame, airport_dim: DataFrame, min_legs: int = 1000) -> DataFrame:
+    """Departures between midnight and 4 a.m. per airport on both clocks."""
     dim = airport_dim.where(F.col("utc_offset").isNotNull()).select("airport_icao", "airport_name", "utc_offset")
     j = airport_hour_kpi.join(dim, "airport_icao", "inner")
     g = j.groupBy("airport_icao", "airport_name", "utc_offset").agg(
@@ -95,6 +99,7 @@ def night_window_by_airport(airport_hour_kpi: DataFrame, airport_dim: DataFrame,
 
 
 def timezone_effect(fact: DataFrame) -> DataFrame:
+    """Legs whose departure hour changes on the origin's local clock."""
     f = fact.where(F.col("local_hour_origin").isNotNull())
     return f.agg(
         F.count(F.lit(1)).alias("legs_known_offset"),
@@ -105,6 +110,7 @@ def timezone_effect(fact: DataFrame) -> DataFrame:
 # ---- national figures ----------------------------------------------------------
 
 def national_summary(fact: DataFrame) -> DataFrame:
+    """One-row national summary of records, populations, duplicates and punctuality."""
     return fact.agg(
         F.count(F.lit(1)).alias("records"),
         count_true(F.col("in_cancellation")).alias("eligible"),
@@ -144,6 +150,7 @@ def denominator_waterfall(fact: DataFrame) -> DataFrame:
 
 
 def delay_recovery_breakdown(fact: DataFrame) -> DataFrame:
+    """Among legs that recovered minutes in the air, how many still arrived late."""
     f = fact.where(F.col("recovered_min") > 0)
     a = F.col("arr_delay_min")
     return f.agg(
@@ -155,6 +162,7 @@ def delay_recovery_breakdown(fact: DataFrame) -> DataFrame:
 
 
 def distance_speed_coverage(fact: DataFrame) -> DataFrame:
+    """Distance coverage, planned-speed spread and implausible schedules."""
     return fact.agg(
         F.count(F.lit(1)).alias("legs"),
         F.count("km").alias("with_km"),
@@ -170,6 +178,7 @@ def distance_speed_coverage(fact: DataFrame) -> DataFrame:
 
 
 def official_cancellation_rate(fact: DataFrame) -> DataFrame:
+    """Official cancellation rate per carrier and month: eligible legs, ghosts left out of both terms."""
     f = fact.where(F.col("in_cancellation") & ~F.col("ghost"))
     g = f.groupBy("carrier_icao", "month_start").agg(
         F.count(F.lit(1)).alias("legs"), count_true(F.col("operational_cancel")).alias("cancellations")
@@ -178,6 +187,7 @@ def official_cancellation_rate(fact: DataFrame) -> DataFrame:
 
 
 def night_operation_cancellation(fact: DataFrame) -> DataFrame:
+    """Official cancellation rate by whether the destination operates at night."""
     f = fact.where(F.col("in_cancellation") & ~F.col("ghost"))
     g = f.groupBy("dest_operates_at_night").agg(
         F.count(F.lit(1)).alias("legs"), count_true(F.col("operational_cancel")).alias("cancellations")
@@ -186,6 +196,7 @@ def night_operation_cancellation(fact: DataFrame) -> DataFrame:
 
 
 def monthly_series(fact: DataFrame, drop_ghosts: bool = False) -> DataFrame:
+    """Monthly legs, operational cancellation and arrival punctuality."""
     f = fact.where(F.col("month_start").isNotNull())
     if drop_ghosts:
         f = f.where(~F.col("ghost"))
@@ -200,6 +211,7 @@ def monthly_series(fact: DataFrame, drop_ghosts: bool = False) -> DataFrame:
 def weighted_national_cancellation(
     monthly: DataFrame, days: DataFrame, ghosts: DataFrame, national: DataFrame, months: int = 12
 ) -> DataFrame:
+    """Headline figures: leg-weighted monthly cancellation, ghost share, share outside the denominator."""
     first = monthly.orderBy("month").limit(months)
     w = first.agg(
         F.try_divide(F.sum(F.col("legs") * F.col("cancel_pct")), F.nullif(F.sum("legs"), F.lit(0)).cast("double")).alias(
@@ -221,6 +233,7 @@ def weighted_national_cancellation(
 # ---- hours and heat map -----------------------------------------------------------
 
 def hourly_punctuality_weighted(airport_hour_kpi: DataFrame) -> DataFrame:
+    """Late departures by hour re-aggregated from airport-hour groups weighted by legs."""
     g = airport_hour_kpi.groupBy("hour_brt").agg(
         F.sum("legs").alias("legs"),
         weighted_pct("punctuality_pct").alias("punctuality_pct"),
@@ -230,6 +243,7 @@ def hourly_punctuality_weighted(airport_hour_kpi: DataFrame) -> DataFrame:
 
 
 def hourly_punctuality_exact(fact: DataFrame) -> DataFrame:
+    """Exact late departures by hour from evaluated departures only."""
     g = airport_hour_population(fact).groupBy("hour_brt").agg(
         F.count(F.lit(1)).alias("legs"),
         F.count("punctual_departure").alias("evaluable"),
@@ -257,6 +271,7 @@ def weekday_hour_heatmap(airport_hour_kpi: DataFrame) -> DataFrame:
 
 
 def peak_and_worst(hourly_weighted: DataFrame, days: DataFrame) -> DataFrame:
+    """Worst and best hour for late departures and the peak cancellation day."""
     h = hourly_weighted.where(F.col("punctuality_pct").isNotNull()).select(
         "hour_brt", (F.lit(100.0) - F.col("punctuality_pct")).alias("late")
     )
@@ -275,6 +290,7 @@ def peak_and_worst(hourly_weighted: DataFrame, days: DataFrame) -> DataFrame:
 # ---- days and ghosts ----------------------------------------------------------------
 
 def atypical_day_impact(days: DataFrame) -> DataFrame:
+    """Overall daily cancellation rate against the rate on normal days only."""
     return days.agg(
         pct(F.sum("cancelled"), F.sum("legs")).alias("overall_pct"),
         pct(F.sum(F.when(~F.col("atypical"), F.col("cancelled"))), F.sum(F.when(~F.col("atypical"), F.col("legs")))).alias(
@@ -284,6 +300,7 @@ def atypical_day_impact(days: DataFrame) -> DataFrame:
 
 
 def exact_daily_median(days: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Interpolated median of the daily rate next to the lower median used by the atypical-day rule."""
     stats = days.agg(
         F.count(F.lit(1)).alias("days"),
         F.median("rate").alias("median_interpolated"),
@@ -297,11 +314,13 @@ def exact_daily_median(days: DataFrame, factor: float = 3.0) -> DataFrame:
 
 
 def worst_days(days: DataFrame, k: int = 10) -> DataFrame:
+    """The days with the highest cancellation rate, with their multiple of the median."""
     r = ranked(days, [F.col("rate").desc(), F.col("day").asc()], k)
     return r.select("rank", "day", "legs", "cancelled", "rate", "median_rate", "times_median", "atypical")
 
 
 def ghost_summary(ghosts: DataFrame, typed: DataFrame) -> DataFrame:
+    """Size of the ghost-flight effect: pairs, rows, cancellations removed, share of all cancellations."""
     g = ghosts.agg(
         F.count(F.lit(1)).alias("ghost_pairs"),
         F.coalesce(F.sum("occurrences"), F.lit(0)).alias("ghost_rows"),
@@ -324,6 +343,7 @@ def named_ghost_flights(ghosts: DataFrame, carrier_dim: DataFrame) -> DataFrame:
 
 
 def top_ghost_flights(ghosts: DataFrame, carrier_dim: DataFrame, k: int = 20) -> DataFrame:
+    """The ghost pairs with most occurrences, named by carrier."""
     top = ranked(ghosts, [F.col("occurrences").desc(), F.col("carrier_icao").asc(), F.col("flight_number").asc()], k)
     names = carrier_dim.select("carrier_icao", "carrier_name")
     return join_small(top, names, "carrier_icao", "left").select(
@@ -333,6 +353,7 @@ def top_ghost_flights(ghosts: DataFrame, carrier_dim: DataFrame, k: int = 20) ->
 
 
 def ghost_detail(fact: DataFrame, carrier_dim: DataFrame, k: int = 8) -> DataFrame:
+    """The largest ghost pairs seen from the fact: occurrences, cancellations, departures."""
     g = fact.where(F.col("ghost")).groupBy("carrier_icao", "flight_number").agg(
         F.count(F.lit(1)).alias("occurrences"),
         count_true(F.col("cancelled")).alias("cancelled"),
@@ -344,6 +365,7 @@ def ghost_detail(fact: DataFrame, carrier_dim: DataFrame, k: int = 8) -> DataFra
 
 
 def ghost_pairs_per_carrier(ghosts: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Ghost pairs per carrier next to the carrier's record count."""
     per = ghosts.groupBy("carrier_icao").agg(F.count(F.lit(1)).alias("ghost_pairs"))
     return per.join(ranking.select("carrier_icao", "carrier_name", "records"), "carrier_icao", "inner").select(
         "carrier_icao", "carrier_name", "records", "ghost_pairs"
@@ -355,6 +377,7 @@ def ghost_pairs_per_carrier(ghosts: DataFrame, ranking: DataFrame) -> DataFrame:
 def carrier_cancellation_ranking(
     fact: DataFrame, carrier_dim: DataFrame, min_records: int = 1000, k: int | None = None
 ) -> DataFrame:
+    """Per carrier, raw against ghost-free cancellation and departure punctuality."""
     not_ghost = ~F.col("ghost")
     per = fact.groupBy("carrier_icao").agg(
         F.count(F.lit(1)).alias("records"),
@@ -376,6 +399,7 @@ def carrier_cancellation_ranking(
 
 
 def carrier_ranking_from_daily(daily: DataFrame, carrier_dim: DataFrame, min_records: int = 2000) -> DataFrame:
+    """Carrier ranking re-aggregated from the daily KPI's numerators and denominators."""
     per = daily.groupBy("carrier_icao").agg(
         F.sum("legs").alias("records"),
         F.sum("ghost_rows").alias("ghost_rows"),
@@ -394,6 +418,7 @@ def carrier_ranking_from_daily(daily: DataFrame, carrier_dim: DataFrame, min_rec
 # ---- routes ----------------------------------------------------------------------
 
 def route_delay_profile(fact: DataFrame) -> DataFrame:
+    """Mean and 90th-percentile arrival delay per route over the whole period."""
     f = fact.where(F.col("in_punctuality") & F.col("arr_delay_min").isNotNull())
     return f.groupBy("route").agg(
         F.count(F.lit(1)).alias("evaluated"),
@@ -425,6 +450,7 @@ def route_median_duration(fact: DataFrame, routes: list[str] | None = None) -> D
 
 
 def route_rollup(route_month: DataFrame, min_legs: int = 100) -> DataFrame:
+    """Route-month KPI rolled up to route and carrier as means of monthly values."""
     g = route_month.groupBy("route", "carrier_icao").agg(
         F.sum("legs").alias("legs"),
         F.max("km").alias("km"),
@@ -439,12 +465,14 @@ def route_rollup(route_month: DataFrame, min_legs: int = 100) -> DataFrame:
 
 
 def top_reliable_routes(route_month: DataFrame, k: int = 10, min_legs: int = 2000) -> DataFrame:
+    """The most reliable busy routes by mean monthly reliability index."""
     r = route_rollup(route_month, min_legs).where(F.col("index").isNotNull())
     top = ranked(r, [F.col("index").desc(), F.col("route").asc(), F.col("carrier_icao").asc()], k)
     return top.select("rank", "route", "carrier_icao", "legs", "on_time_pct", "mean_delay", "p90", "index")
 
 
 def route_tail_gap_top(route_month: DataFrame, carrier_dim: DataFrame, min_legs: int = 1000, k: int = 20) -> DataFrame:
+    """Routes whose mean delay hides the tail most (mean p90 minus mean delay)."""
     j = route_month.join(carrier_dim.select("carrier_icao", "carrier_name"), "carrier_icao", "inner")
     g = j.groupBy("route", "carrier_icao", "carrier_name").agg(
         F.sum("legs").alias("legs"),
@@ -462,6 +490,7 @@ def route_tail_gap_top(route_month: DataFrame, carrier_dim: DataFrame, min_legs:
 def similar_mean_different_tail(
     route_month: DataFrame, min_legs: int = 1000, low: float = 5, high: float = 12, k: int = 15
 ) -> DataFrame:
+    """Routes with a similar mean delay but very different tails."""
     g = route_month.groupBy("route", "carrier_icao").agg(
         F.sum("legs").alias("legs"),
         F.round(F.avg("mean_arr_delay"), 1).alias("mean_delay"),
@@ -491,6 +520,7 @@ def source_duplicate_groups(typed: DataFrame) -> DataFrame:
 
 
 def duplicate_summary_by_carrier(groups: DataFrame) -> DataFrame:
+    """Source-duplicate groups per carrier and line type, with the groups that span several files."""
     g = groups.groupBy("carrier_icao", "line_type").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("occurrences").alias("rows"),
@@ -500,6 +530,7 @@ def duplicate_summary_by_carrier(groups: DataFrame) -> DataFrame:
 
 
 def key_uniqueness_probes(typed: DataFrame) -> DataFrame:
+    """Duplicate groups under three candidate keys: business key, content hash, leg id."""
     def dup_groups(df: DataFrame, cols: list[str], probe: str) -> DataFrame:
         return (
             df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -516,6 +547,7 @@ def key_uniqueness_probes(typed: DataFrame) -> DataFrame:
 
 
 def late_filed_legs(typed: DataFrame) -> DataFrame:
+    """Per leg file, legs planned in an earlier or later month than the file's, and the largest lag."""
     f = typed.where(F.col("sched_date").isNotNull())
     file_month = F.try_to_date(F.regexp_extract(F.col("source_file"), r"legs_(\d{6})", 1), "yyyyMM")
     f = f.withColumn("_fm", file_month)
@@ -529,6 +561,7 @@ def late_filed_legs(typed: DataFrame) -> DataFrame:
 
 
 def absence_profile(raw: DataFrame, typed: DataFrame) -> DataFrame:
+    """How absence and format are written in the raw legs, and how many values typing could read."""
     ad = F.col("actual_departure_text")
     r = raw.agg(
         F.count(F.lit(1)).alias("rows"),
