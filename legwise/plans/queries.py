@@ -502,13 +502,14 @@ def report_bundle(spark: SparkSession, d: str) -> DataFrame:
 def table_documentation(spark: SparkSession, d: str) -> DataFrame:
     """Comments and tags attached to the written tables, with coverage per table."""
     from legwise.plans.docs import document_tables
+    from legwise.plans.refresh import build_stage
 
     L = _L(spark, d)
-    L.fact()
-    L.route_month_kpi()
-    L.daily_kpi()
-    L.airport_hour_kpi()
-    L.carrier_dim()
+    for name in ("raw_legs", "typed_legs", "duplicate_groups", "aerodromes", "carriers", "malformed_registry_lines",
+                 "operation_codes_ref", "airport_dimension", "carrier_dimension", "ghost_flights", "atypical_days",
+                 "flight_fact", "route_month_kpi", "daily_kpi", "airport_hour_kpi"):
+        build_stage(L, name)
+    L.wide()
     return document_tables(spark, L)
 
 
