@@ -1,6 +1,6 @@
 """Business constants and thresholds, all overridable.
 
-Defaults are the values the published pipeline uses; each job takes them from
+Defaults are the business rules' standard values; each job takes them from
 a :class:`Params` instance so a caller can rerun a report with other limits.
 """
 
@@ -115,7 +115,7 @@ REDACTED = "[oculto]"
 
 @dataclass(frozen=True)
 class Params:
-    """Thresholds of the rules and reports; defaults follow the published pipeline."""
+    """Thresholds of the rules and reports, with their standard values."""
 
     punctuality_limit_min: int = 15
     ghost_min_occurrences: int = 30

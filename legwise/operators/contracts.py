@@ -34,7 +34,7 @@ CONTRACTS = (
     Contract("leg_hash_unique", False, "content hashes held by more than one leg (source repeats)"),
     Contract("status_domain", True, "legs whose status is neither flown nor cancelled"),
     Contract("duration_not_negative", True, "legs with negative planned duration"),
-    Contract("codes_in_reference", False, "DI or line-type codes missing from the reference"),
+    Contract("codes_in_reference", False, "DI or line-type codes missing from the operation-code reference"),
     Contract("carrier_union_count", True, "carrier union rows minus the rows of both files"),
     Contract("registry_key_unique", True, "non-empty registry codes held twice (carriers plus aerodromes)"),
     Contract("registered_airport_offset", True, "registered airports without UTC offset"),

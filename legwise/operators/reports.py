@@ -582,8 +582,8 @@ def absence_profile(raw: DataFrame, typed: DataFrame) -> DataFrame:
 
 
 def unknown_operation_codes(typed: DataFrame, codes: DataFrame) -> DataFrame:
-    """Codes used by legs but absent from the reference, counted per code.
-    Legs are aggregated per code before the (anti) join with the reference."""
+    """Codes used by legs but absent from the operation-code reference,
+    counted per code. Legs are aggregated per code before the anti join."""
     pairs = typed.select(
         F.explode(
             F.array(

@@ -1,6 +1,6 @@
 """The layered pipeline over one source folder.
 
-Layers follow the medallion layout of the original pipeline: raw legs (text),
+Layers follow a medallion layout: raw legs (text),
 typed legs (keyed), reference tables (aerodromes, carriers, codes), rules and
 dimensions, the leg fact, then KPIs. Each layer is written once as a parquet
 table in a folder of this run inside the shared checkpoint folder and read
