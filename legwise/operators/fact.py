@@ -155,12 +155,16 @@ def build_fact(
     days: DataFrame,
     airport_dim: DataFrame,
     params: Params = DEFAULT,
+    sizes: dict | None = None,
 ) -> DataFrame:
     """One row per typed leg with every rule column; no row lost or added.
 
     All joined tables are unique on their join keys (pairs, days, airport
     codes), which keeps the row count; the fact contract checks it.
+    ``sizes`` may give known row counts of ``ghosts``, ``days`` and
+    ``airports`` for the broadcast checks.
     """
+    sizes = sizes or {}
     ghost_keys = ghosts.select("carrier_icao", "flight_number", F.lit(True).alias("_ghost"))
     day_keys = days.where(F.col("atypical")).select(F.col("day").alias("sched_date"), F.lit(True).alias("_atypical"))
     origin = airport_dim.select(
@@ -176,10 +180,11 @@ def build_fact(
         F.col("longitude").alias("dest_longitude"),
         F.col("operates_at_night").alias("dest_operates_at_night"),
     )
-    j = join_small(typed, ghost_keys, ["carrier_icao", "flight_number"], "left", params.broadcast_max_rows)
-    j = join_small(j, day_keys, "sched_date", "left", params.broadcast_max_rows)
-    j = join_small(j, origin, "origin_icao", "left", params.broadcast_max_rows)
-    j = join_small(j, dest, "dest_icao", "left", params.broadcast_max_rows)
+    limit = params.broadcast_max_rows
+    j = join_small(typed, ghost_keys, ["carrier_icao", "flight_number"], "left", limit, sizes.get("ghosts"))
+    j = join_small(j, day_keys, "sched_date", "left", limit, sizes.get("days"))
+    j = join_small(j, origin, "origin_icao", "left", limit, sizes.get("airports"))
+    j = join_small(j, dest, "dest_icao", "left", limit, sizes.get("airports"))
 
     ghost = F.coalesce(F.col("_ghost"), F.lit(False))
     enriched = j.select(

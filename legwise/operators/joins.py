@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from legwise.config import DEFAULT
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int | None = None) -> DataFrame:
+def join_small(
+    big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int | None = None, rows: int | None = None
+) -> DataFrame:
     """Join ``big`` with a table expected to be small.
 
     The small side is counted first; it is broadcast only when it has at most
     ``max_rows`` rows. Beyond that the join is left to the planner (sort-merge,
     or a broadcast chosen by adaptive execution from measured sizes), so a
     dimension that outgrows its expectation slows down instead of exhausting
-    executor memory. Callers pass materialised tables, so the count is cheap.
+    executor memory. Callers pass materialised tables, so the count is cheap;
+    ``rows``, when given, is a known upper bound of the small side's rows
+    (e.g. the row count of the table it selects from) and saves the count.
     """
     limit = DEFAULT.broadcast_max_rows if max_rows is None else max_rows
-    n = small.count()
+    n = small.count() if rows is None else rows
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on=on, how=how)

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from legwise.operators.joins import join_small
 
 
-def wide_flight_table(fact: DataFrame, airport_dim: DataFrame, carrier_dim: DataFrame, codes: DataFrame) -> DataFrame:
+def wide_flight_table(
+    fact: DataFrame, airport_dim: DataFrame, carrier_dim: DataFrame, codes: DataFrame, sizes: dict | None = None
+) -> DataFrame:
+    """The wide table; ``sizes`` may give known row counts of ``airports``,
+    ``carriers`` and ``codes`` for the broadcast checks."""
+    sizes = sizes or {}
     carriers = carrier_dim.select("carrier_icao", "carrier_name", F.col("iata").alias("carrier_iata"))
     origin = airport_dim.select(
         F.col("airport_icao").alias("origin_icao"),
@@ -38,11 +43,11 @@ def wide_flight_table(fact: DataFrame, airport_dim: DataFrame, carrier_dim: Data
     lt = codes.where(F.col("domain") == "codigo_tipo_linha").select(
         F.col("code").alias("line_type"), F.col("description").alias("line_type_description")
     )
-    j = join_small(fact, carriers, "carrier_icao", "left")
-    j = join_small(j, origin, "origin_icao", "left")
-    j = join_small(j, dest, "dest_icao", "left")
-    j = join_small(j, di, "di_code", "left")
-    j = join_small(j, lt, "line_type", "left")
+    j = join_small(fact, carriers, "carrier_icao", "left", rows=sizes.get("carriers"))
+    j = join_small(j, origin, "origin_icao", "left", rows=sizes.get("airports"))
+    j = join_small(j, dest, "dest_icao", "left", rows=sizes.get("airports"))
+    j = join_small(j, di, "di_code", "left", rows=sizes.get("codes"))
+    j = join_small(j, lt, "line_type", "left", rows=sizes.get("codes"))
     place_route = F.concat(
         F.coalesce(F.col("origin_city"), F.col("origin_icao")), F.lit(" - "), F.coalesce(F.col("dest_city"), F.col("dest_icao"))
     )

@@ -52,6 +52,7 @@ class Layers:
         self.root = root or new_run_folder(spark, "layers")
         self._tables: dict[str, DataFrame] = {}
         self._failed: dict[str, Exception] = {}
+        self._rows: dict[str, int] = {}
         self.partitioning: dict[str, str] = {}
         self._lock = threading.RLock()
         self.warnings: list[str] = []
@@ -123,6 +124,13 @@ class Layers:
     def written(self) -> dict[str, DataFrame]:
         return dict(self._tables)
 
+    def rows(self, name: str) -> int:
+        """Row count of a written table, counted once."""
+        with self._lock:
+            if name not in self._rows:
+                self._rows[name] = self._tables[name].count()
+            return self._rows[name]
+
     # -- raw ------------------------------------------------------------------
     def raw_legs(self) -> DataFrame:
         def after(raw):
@@ -213,18 +221,25 @@ class Layers:
 
     def fact(self) -> DataFrame:
         def after(t):
-            typed_rows = self.typed_legs().count()
+            typed_rows = self.rows_of(self.typed_legs, "typed_legs")
             n = t.count()
             self.checks["fact_rows"] = n
             if n != typed_rows:
                 raise leg_files.ContractError(f"fact rows {n} != typed rows {typed_rows}")
 
-        return self.materialise(
-            "flight_fact",
-            lambda: fact_ops.build_fact(self.typed_legs(), self.ghosts(), self.days(), self.airport_dim(), self.params),
-            after,
-            partition_by="month_start",
-        )
+        def build():
+            sizes = {
+                "ghosts": self.rows_of(self.ghosts, "ghost_flights"),
+                "days": self.rows_of(self.days, "atypical_days"),
+                "airports": self.rows_of(self.airport_dim, "airport_dimension"),
+            }
+            return fact_ops.build_fact(self.typed_legs(), self.ghosts(), self.days(), self.airport_dim(), self.params, sizes)
+
+        return self.materialise("flight_fact", build, after, partition_by="month_start")
+
+    def rows_of(self, layer: Callable[[], DataFrame], name: str) -> int:
+        layer()
+        return self.rows(name)
 
     def route_month_kpi(self) -> DataFrame:
         return self.materialise("route_month_kpi", lambda: kpis.route_month_kpi(self.fact(), self.params))
@@ -242,7 +257,14 @@ class Layers:
 
         return self.materialise(
             "wide_flight_table",
-            lambda: wide_ops.wide_flight_table(self.fact(), self.airport_dim(), self.carrier_dim(), self.operation_codes()),
+            lambda: wide_ops.wide_flight_table(
+                self.fact(), self.airport_dim(), self.carrier_dim(), self.operation_codes(),
+                {
+                    "airports": self.rows_of(self.airport_dim, "airport_dimension"),
+                    "carriers": self.rows_of(self.carrier_dim, "carrier_dimension"),
+                    "codes": self.operation_codes().count(),
+                },
+            ),
             after,
             partition_by="month_start",
         )
