@@ -23,13 +23,18 @@ def reference_names() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
-    """Full DuckDB statement computing job ``name``."""
-    final = _read(f"{name}.sql").lstrip()
+def with_layers(final: str) -> str:
+    """A final query over the reference layers as one DuckDB statement."""
+    final = final.lstrip()
     if final[:4].upper() == "WITH":
         final = ",\n" + final[4:].lstrip()
     return "WITH\n" + _read("layers.sql").rstrip() + "\n" + final
 
 
+def reference_sql(name: str) -> str:
+    """Full DuckDB statement computing job ``name``."""
+    return with_layers(_read(f"{name}.sql"))
+
+
 def all_reference_sql() -> dict[str, str]:
     return {n: reference_sql(n) for n in reference_names()}
