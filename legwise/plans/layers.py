@@ -252,7 +252,7 @@ class Layers:
 
     def wide(self) -> DataFrame:
         def after(t):
-            if t.count() != self.fact().count():
+            if t.count() != self.rows_of(self.fact, "flight_fact"):
                 raise leg_files.ContractError("wide-table rows differ from fact rows")
 
         return self.materialise(
