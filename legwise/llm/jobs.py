@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, merge_automaton
+from legwise.llm import id_planes, letter_profiles, merge_automaton, source_mix, tree_search
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -54,3 +54,17 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     profiles = letter_profiles.learn_profiles(docs.where(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", letter_profiles.language_of(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight,
+    with the size and the target of the document's source."""
+    docs = corpus_table(spark, source_dir, "documents")
+    mix = source_mix.mixed(docs.select("doc_id", F.array("source").alias("sources"), "text"))
+    own = F.col("targets")[0]
+    return mix.select("doc_id", "size", own["size"].alias("source_size"), own["target"].alias("target"), "taken")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return tree_search.search(corpus_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -66,7 +66,6 @@ class MergeAutomaton:
         self._tokens = tokens
         self._longest = max(map(len, tokens))
         self._known: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
 
     def _add_gadget(self, rank: int, a: int, b: int, merged: int, tokens: dict[bytes, int]) -> None:
         if merged in self._parts:
@@ -132,17 +131,14 @@ class MergeAutomaton:
         return ids
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        found = self._known[chunk] = b"".join([self._words.get(w) or self._encode_new(w) for w in _WORD.findall(chunk)])
+        words = [chunk] if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()) else _WORD.findall(chunk)
+        found = self._known[chunk] = array("i", [i for w in words for i in self.encode_word(w.encode())]).tobytes()
         return found
 
-    def _encode_new(self, word: str) -> bytes:
-        ids = self._words[word] = array("i", self.encode_word(word.encode())).tobytes()
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. Those of each chunk are remembered as bytes, which
         take little memory and join fast."""
-        for remembered in (self._known, self._words, self._open):
+        for remembered in (self._known, self._open):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
         known, found = self._known, []
