@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, merge_automaton, source_mix, tree_search
+from legwise.llm import id_planes, letter_profiles, merge_automaton, near_duplicates, source_mix, tree_search
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -68,3 +68,8 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return tree_search.search(corpus_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of near copies each document belongs to, by shingles of two words."""
+    return near_duplicates.near_duplicates(corpus_table(spark, source_dir, "documents"), words=2)
