@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, merge_automaton, near_duplicates, source_mix, tree_search
+from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, source_mix, tree_search
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -73,3 +73,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The component of near copies each document belongs to, by shingles of two words."""
     return near_duplicates.near_duplicates(corpus_table(spark, source_dir, "documents"), words=2)
+
+
+def repeated_lines_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that stand, alike or nearly so, earlier in the corpus."""
+    docs = line_dedup.without_repeated_lines(corpus_table(spark, source_dir, "documents"))
+    return docs.select("doc_id", "removed", F.length("text").cast("bigint").alias("n_chars"), "text")

@@ -11,7 +11,7 @@ All steps are joins and aggregations over tables in the shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwise.llm.tables import stored
@@ -24,8 +24,13 @@ def shared_members(members: DataFrame) -> DataFrame:
     return stored(members.join(stored(shared, "shared-keys"), "key"), "shared-members")
 
 
-def hub_pairs(inside: DataFrame) -> DataFrame:
-    return stored(inside.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+def hub_pairs(inside: DataFrame, hubs: int = 1) -> DataFrame:
+    """Each item with the hub of its keys, or with so many hubs per key."""
+    if hubs > 1:
+        order = Window.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id")
+        some = inside.select("key", F.col("id").alias("hub"), F.row_number().over(order).alias("n")).where(F.col("n") <= hubs)
+        inside = inside.drop("hub").join(stored(some.drop("n"), "hubs"), "key")
+    return stored(inside.where("id <> hub").select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct(), "pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -50,16 +55,21 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def outsiders(inside: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What is still undecided: ``id`` and ``main`` of each item outside the
-    largest component (``main``) under one of its keys; and all items that it
-    has to be compared with, also as ``id`` and ``main``."""
+def open_members(inside: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``label`` of all items under keys that hold several
+    components, with the largest of these as ``main``."""
     own = inside.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
     own = stored(own, "labelled-members")
     sizes = own.groupBy("key", "label").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(F.count("*").alias("labels"), F.max(F.struct("n", "label")).alias("top")).where("labels > 1")
-    largest = stored(largest.select("key", F.col("top.label").alias("main")), "open-keys")
-    outside = stored(own.join(largest, "key").where("label <> main").select("id", "main").distinct(), "outsiders")
+    return stored(own.join(stored(largest.select("key", F.col("top.label").alias("main")), "open-keys"), "key"), "open-members")
+
+
+def outsiders(inside: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is still undecided: ``id`` and ``main`` of each item outside the
+    largest component (``main``) under one of its keys; and all items that it
+    has to be compared with, also as ``id`` and ``main``."""
+    outside = stored(open_members(inside, labels).where("label <> main").select("id", "main").distinct(), "outsiders")
     mains = stored(outside.select("main").distinct(), "mains")
     belong = labels.join(mains, labels["label"] == mains["main"]).select("id", "main")
     return outside, stored(belong.union(mains.select("main", "main")).union(outside).distinct(), "compared")
