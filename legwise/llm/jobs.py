@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, source_mix, tree_search
+from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, outliers, page_text, source_mix, tree_search
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -79,3 +79,15 @@ def repeated_lines_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that stand, alike or nearly so, earlier in the corpus."""
     docs = line_dedup.without_repeated_lines(corpus_table(spark, source_dir, "documents"))
     return docs.select("doc_id", "removed", F.length("text").cast("bigint").alias("n_chars"), "text")
+
+
+def page_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = corpus_table(spark, source_dir, "pages").select("page_id", "url", page_text.text_of(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it passes the fixed rules
+    and is no outlier in its language and source."""
+    return outliers.quality(corpus_table(spark, source_dir, "documents"))
