@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, outliers, page_text, source_mix, tree_search
+from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, outliers, page_text, source_mix, tree_search, weak_labels
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -91,3 +91,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of every document, and whether it passes the fixed rules
     and is no outlier in its language and source."""
     return outliers.quality(corpus_table(spark, source_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is well-written text, learned from weak labels."""
+    return weak_labels.scored(corpus_table(spark, source_dir, "documents"))
