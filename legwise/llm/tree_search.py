@@ -28,7 +28,7 @@ from legwise.llm.tables import stored
 
 #: Vectors that the tree is fitted on, at most; of these a leaf holds LEAF.
 SAMPLE = 20_000
-LEAF = 256
+LEAF = 1024
 BRANCHES = 8
 #: Queries for calibration, and the share of their neighbours to be reached.
 CALIBRATION = 200
