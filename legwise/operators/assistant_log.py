@@ -9,7 +9,7 @@ keeps one row per request id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT, FORBIDDEN_SQL_WORDS, REDACTED, SQL_RULE_PATTERNS, Params
@@ -128,20 +128,24 @@ def redact(text: Column, secrets: Column) -> Column:
     return F.aggregate(secrets, start, step)
 
 
-def secret_redaction(requests: DataFrame, service_keys: DataFrame, params: Params = DEFAULT, max_secrets: int = 10_000) -> DataFrame:
+def secret_redaction(requests: DataFrame, service_keys: DataFrame, params: Params = DEFAULT, secrets_at_once: int = 10_000) -> DataFrame:
     """Error texts with configured secret values hidden.
 
-    The secret list is a configuration table; it is broadcast as one row after
-    checking it holds at most ``max_secrets`` values.
+    Secrets are replaced in key-name order. They are broadcast in pieces of
+    ``secrets_at_once`` keys, applied one after the other, so any number works.
     """
-    secrets = secret_list(service_keys, params)
-    n = service_keys.count()
-    if n > max_secrets:
-        raise ValueError(f"{n} configured keys exceed the broadcast bound {max_secrets}")
-    r = one_per_request(requests.where(F.col("error_text").isNotNull())).select("request_id", "error_text")
-    j = r.crossJoin(F.broadcast(secrets))
-    out = redact(F.col("error_text"), F.coalesce(F.col("secrets"), F.array().cast("array<string>")))
-    return j.select("request_id", out["t"].alias("redacted"), out["n"].alias("replacements"))
+    pieces = max(1, -(-service_keys.count() // secrets_at_once))
+    order = Window.orderBy("key_name", "key_value")
+    numbered = service_keys.withColumn("piece", F.floor((F.row_number().over(order) - 1) / secrets_at_once))
+    out = one_per_request(requests.where(F.col("error_text").isNotNull())).select(
+        "request_id", F.col("error_text").alias("redacted"), F.lit(0).alias("replacements")
+    )
+    for piece in range(pieces):
+        secrets = secret_list(numbered.where(F.col("piece") == piece), params)
+        hidden = redact(F.col("redacted"), F.coalesce(F.col("secrets"), F.array().cast("array<string>")))
+        out = out.crossJoin(F.broadcast(secrets)).select("request_id", "replacements", hidden.alias("hidden"))
+        out = out.select("request_id", F.col("hidden.t").alias("redacted"), (F.col("replacements") + F.col("hidden.n")).alias("replacements"))
+    return out
 
 
 def question_normalisation(requests: DataFrame, params: Params = DEFAULT) -> DataFrame:

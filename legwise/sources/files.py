@@ -20,7 +20,7 @@ _BYTE_CHARSET = "ISO-8859-1"
 
 def _numbered_lines(files: DataFrame, charset: str) -> DataFrame:
     text = F.decode(F.col("content"), charset)
-    body = F.regexp_replace(text, r"(\r?\n)$", "")
+    body = F.regexp_replace(text, r"(\r?\n)\z", "")
     exploded = files.select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("source_file"),
         F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),

@@ -9,9 +9,7 @@ read that folder as a stream with a declared schema:
   :mod:`legwise.operators.upsert`, idempotent, so a replayed micro-batch after
   a restart writes the same rows again);
 * :func:`start_daily_counts` keeps running per-day, per-carrier counts in the
-  state store, with a watermark on the planned departure so that state of
-  days far behind the newest leg is dropped while legs filed a month late are
-  still counted in their own day.
+  state store, where every leg counts however late it arrives.
 
 Both checkpoint their progress in a folder given by the caller.
 """
@@ -77,18 +75,19 @@ def planned_legs(lines: DataFrame) -> DataFrame:
     ).where(F.col("sched_departure").isNotNull())
 
 
-def daily_counts(lines: DataFrame, lateness: str = "62 days") -> DataFrame:
-    """Running per-day, per-carrier counts, as a streaming aggregation."""
-    legs = planned_legs(lines).withColumn("event_time", F.col("sched_departure").cast("timestamp"))
+def daily_counts(lines: DataFrame) -> DataFrame:
+    """Running per-day, per-carrier counts, as a streaming aggregation.
+
+    No watermark drops late legs: the state holds one row per day and carrier,
+    however many legs arrive."""
     return (
-        legs.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"), "carrier_icao")
+        planned_legs(lines)
+        .groupBy(F.to_date("sched_departure").alias("sched_date"), "carrier_icao")
         .agg(
             F.count(F.lit(1)).alias("legs"),
             F.count(F.when(F.col("flight_status") == CANCELLED, 1)).alias("cancelled"),
             F.count(F.when(F.col("flight_status") == FLOWN, 1)).alias("flown"),
         )
-        .select(F.to_date(F.col("w.start")).alias("sched_date"), "carrier_icao", "legs", "cancelled", "flown")
     )
 
 
@@ -98,7 +97,6 @@ def start_daily_counts(
     out: str,
     checkpoint: str,
     files_per_trigger: int = 1,
-    lateness: str = "62 days",
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -112,7 +110,7 @@ def start_daily_counts(
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(out)
 
     w = (
-        daily_counts(line_stream(spark, landing, files_per_trigger), lateness)
+        daily_counts(line_stream(spark, landing, files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", join_path(checkpoint, "daily_counts"))

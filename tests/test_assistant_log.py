@@ -75,6 +75,8 @@ def test_secret_redaction(spark):
     assert set(r) == {1, 2}
     assert r[1].redacted == "auth failed for [oculto] at [oculto], retry [oculto]" and r[1].replacements == 3
     assert r[2].redacted == "pin 1234 rejected" and r[2].replacements == 0
+    # More keys than are broadcast at once.
+    assert {x.request_id: x for x in A.secret_redaction(log, keys, secrets_at_once=1).collect()} == r
 
 
 def test_question_normalisation(spark):

@@ -25,3 +25,9 @@ def test_registry_lines_keep_bytes(spark, tmp_path):
     (tmp_path / "aerodromes_public.csv").write_bytes(b"Updated on: 2025-12-09\nOACI Code;CIAD;Name\n" + latin + utf8)
     rows = {r.line_no: bytes(r.line_bytes) for r in read_registry_lines(spark, str(tmp_path)).collect()}
     assert rows[3] == latin.rstrip(b"\n") and rows[4] == utf8.rstrip(b"\n") and len(rows) == 4
+
+
+def test_a_blank_last_line_counts(spark, tmp_path):
+    (tmp_path / "legs_202501_p00.csv").write_bytes(b"one\ntwo\n\n")
+    rows = sorted(tuple(r)[1:] for r in read_leg_file_lines(spark, str(tmp_path)).collect())
+    assert rows == [(1, "one"), (2, "two"), (3, "")]

@@ -56,3 +56,14 @@ def test_stream_upsert_and_counts_survive_restart(spark, tmp_path):
     )
     assert counts == {(r.sched_date.isoformat(), r.carrier_icao): (r.l, r.c, r.f) for r in ref.collect()}
     assert counts[("2025-01-20", "BBB")] == (1, 0, 1)  # filed a month late, counted on its own day
+
+
+def test_daily_counts_keep_legs_far_behind_the_newest_date(spark, tmp_path):
+    day = lambda d: leg_line("AAA", "1", "0", "N", "SBAA", "SBBB", f"{d} 10:00:00", "", "", "", "CANCELADO", "")
+    # Made-up files: the first holds a leg planned decades ahead.
+    files = {"legs_205201_p00.csv": [day("2052-01-05")], "legs_202501_p00.csv": [day("2025-01-05")], "legs_202502_p00.csv": [day("2024-10-01")]}
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    for name in files:
+        _land(spark, files, landing, [name])
+        start_daily_counts(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
+    assert current_daily_counts(spark, out).agg({"legs": "sum"}).first()[0] == 3
