@@ -32,15 +32,16 @@ def new_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its weight."""
     mix = source_mix.mixed(docs.select("doc_id", F.array("source").alias("sources"), "text"))
-    times = mix.where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times")).distinct()
-    return docs.join(times, "doc_id").withColumn("again", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    times = mix.where("taken > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    again = F.explode(F.sequence(F.lit(1), F.col("times")))
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["of"])).select(*[docs[c] for c in docs.columns], again.alias("again")).drop("again")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
