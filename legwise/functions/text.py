@@ -1,31 +1,30 @@
-"""Text columns: splitting delimited lines, absence tokens, decoding bytes."""
+"""Text columns: splitting delimited lines, dates and numbers in text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A ';' that is followed by an even number of double quotes up to the end of
-# the line sits outside any quoted field.
-_SEMICOLON_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-# A line whose every field is quoted and holds no quote itself.
-_ALL_FIELDS_QUOTED = r'^"[^"]*"(;"[^"]*")*$'
+# Both patterns use possessive repeats, which neither recurse nor go back, so a
+# line may hold any number of quoted pieces.
+_ALL_FIELDS_QUOTED = r'^"[^"]*+"(?:;"[^"]*+")*+$'
+_FIELD = r';((?:[^";]++|"[^"]*+")*+)'
 
 
 def split_quoted_semicolon(line: Column) -> Column:
     """Split a ``;``-separated line, ignoring separators inside double quotes,
     and drop the quotes that enclose a field.
 
-    Lines whose fields are all simply quoted (nearly every line) take a
-    linear path: drop the outer quotes and split on the literal ``";"``.
-    Other lines use a separator pattern that skips quoted text.
+    Lines whose fields are all simply quoted (nearly every line) drop the outer
+    quotes and split on the literal ``";"``. In other lines a field runs to the
+    next ``;`` outside quotes. With an odd number of quotes, the first one
+    closes a piece that began with the line.
     """
     simple = F.split(F.substring(line, F.lit(2), F.length(line) - 2), '";"', -1)
-    general = F.transform(
-        F.split(line, _SEMICOLON_OUTSIDE_QUOTES, -1), lambda p: F.regexp_replace(p, r'^"(.*)"$', "$1")
-    )
+    odd = (F.length(line) - F.length(F.translate(line, '"', ""))) % 2 == 1
+    found = F.regexp_extract_all(F.concat(F.when(odd, F.lit(';"')).otherwise(F.lit(";")), line), F.lit(_FIELD), F.lit(1))
+    whole = F.transform(found, lambda p, i: F.when(odd & (i == 0), F.substring(p, F.lit(2), F.length(p))).otherwise(p))
+    general = F.transform(whole, lambda p: F.regexp_replace(p, r'^"(.*)"$', "$1"))
     return F.when(line.rlike(_ALL_FIELDS_QUOTED), simple).otherwise(general)
 
 
@@ -41,19 +40,6 @@ def field(parts: Column, k: int) -> Column:
     return F.nullif(F.try_element_at(parts, F.lit(k)), F.lit(""))
 
 
-def null_if_blank(c: Column, tokens=("",)) -> Column:
-    """NULL when the text equals one of ``tokens`` (exact match)."""
-    return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
-
-
-def decode_bytes(c: Column, charset: str) -> Column:
-    return F.decode(c, charset)
-
-
-def strip_bom(c: Column) -> Column:
-    return F.regexp_replace(c, "^﻿", "")
-
-
 def first_iso_date(c: Column) -> Column:
     """First ``yyyy-MM-dd`` found in a text, as a date (NULL if none or invalid)."""
     found = F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from legwise.config import CANCELLED, FLOWN, NO_ACTUAL_TIME, NO_PLANNED_TIME
 from legwise.functions.timecols import format_wall_clock, minutes_between, parse_wall_clock
+from legwise.operators.joins import join_small
 from legwise.operators.ordinal import ordinal_within_key
+from legwise.session import new_run_folder
 from legwise.sources.leg_files import ContractError
 
 TYPED_LEG_COLUMNS = (
@@ -64,15 +66,25 @@ def type_legs(raw: DataFrame) -> DataFrame:
 
 def key_legs(typed: DataFrame) -> DataFrame:
     """Add ``occurrence`` (rank within ``leg_hash`` by file, then line) and
-    ``leg_id = leg_hash#occurrence``."""
+    ``leg_id = leg_hash#occurrence``.
+
+    Few legs repeat, so hashes are counted first, in a short form, and only the
+    legs whose hash occurs again are shuffled and numbered; all others are the
+    first of their content.
+    """
+    short = F.xxhash64("leg_hash").alias("_short")
+    path = new_run_folder(typed.sparkSession, "repeated-legs")
+    typed.select(short).groupBy("_short").count().where("count > 1").select("_short", F.lit(True).alias("_again")).write.parquet(path)
+    marked = join_small(typed.select("*", short), typed.sparkSession.read.parquet(path), "_short", "left")
+    first = marked.where(F.col("_again").isNull()).withColumn("occurrence", F.lit(1))
     numbered = ordinal_within_key(
-        typed,
+        marked.where("_again"),
         key=["leg_hash"],
         order=["source_file", "line_no"],
         pieces=[F.col("source_file"), F.floor(F.col("line_no") / F.lit(ORDINAL_BLOCK_LINES))],
         out="occurrence",
     )
-    return numbered.withColumn("leg_id", F.concat_ws("#", "leg_hash", F.col("occurrence").cast("string"))).select(
+    return first.unionByName(numbered).withColumn("leg_id", F.concat_ws("#", "leg_hash", F.col("occurrence").cast("string"))).select(
         *TYPED_LEG_COLUMNS
     )
 

@@ -624,15 +624,14 @@ def carrier_monthly_punctuality(daily: DataFrame, carrier_dim: DataFrame) -> Dat
 
 def route_reliability_trend(route_month: DataFrame) -> DataFrame:
     """Month-over-month change of each route and carrier's on-time share and
-    reliability index. The lag window is partitioned by route and carrier, so
+    reliability index; NULL when the month before is missing. The lag window is partitioned by route and carrier, so
     one partition holds at most one row per month of the period."""
     w = Window.partitionBy("route", "origin_icao", "dest_icao", "carrier_icao", "scope").orderBy("month_start")
-    prev_month = F.lag("month_start").over(w)
-    prev_on_time = F.lag("on_time_share").over(w)
-    prev_index = F.lag("reliability_index").over(w)
+    adjacent = F.lag("month_start").over(w) == F.add_months("month_start", -1)
+    before = lambda c: F.when(adjacent, F.lag(c).over(w))
     return route_month.select(
         "route", "carrier_icao", "scope", "month_start", "legs", "on_time_share", "reliability_index",
-        prev_month.alias("previous_month"),
-        (F.col("on_time_share") - prev_on_time).alias("on_time_share_change"),
-        (F.col("reliability_index") - prev_index).alias("index_change"),
+        before("month_start").alias("previous_month"),
+        (F.col("on_time_share") - before("on_time_share")).alias("on_time_share_change"),
+        (F.col("reliability_index") - before("reliability_index")).alias("index_change"),
     )

@@ -4,7 +4,7 @@ The typed table is stored as parquet partitioned by ``version`` and
 ``source_file``; nothing stored is ever deleted. A merge types the new
 files' lines, numbers legs that repeat content already stored (the ordinal
 continues the count of earlier files) and appends the files it touches as a
-new version. Readers take, per file, its newest version, so a leg id is
+new version, then logs them. Readers take, per file, its newest logged version, so a leg id is
 upserted: re-applying a batch appends the same rows as a newer version, and
 a replay after a failure or restart neither loses nor duplicates a leg.
 
@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.operators.legs import ORDINAL_BLOCK_LINES, TYPED_LEG_COLUMNS, type_legs
+from legwise.operators.legs import ORDINAL_BLOCK_LINES, TYPED_LEG_COLUMNS, require_typing_contracts, type_legs, typing_checks
 from legwise.operators.joins import join_small
 from legwise.operators.ordinal import ordinal_within_key
 from legwise.session import join_path, pin_utc
@@ -36,55 +36,55 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """The merge log: one row for each file of each finished merge."""
+    log = join_path(store, MERGE_LOG)
+    return spark.read.parquet(log) if _exists(spark, log) else None
+
+
 def stored_legs(spark: SparkSession, store: str) -> DataFrame | None:
     """The typed table of a store (newest version of each file), columns in
-    their declared order."""
+    their declared order. Only versions in the merge log count, so a merge that
+    ended halfway is not seen."""
+    log = merged_files(spark, store)
     data = join_path(store, "legs")
-    if not _exists(spark, data):
+    if log is None or not _exists(spark, data):
         return None
+    newest = log.groupBy("source_file").agg(F.max("version").alias("version"))
     versions = spark.read.option("basePath", data).parquet(data)
-    # One row per file: bounded by the number of files.
-    newest = versions.groupBy("source_file").agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(newest), ["source_file", "version"], "left_semi").select(*TYPED_LEG_COLUMNS)
+    return join_small(versions, newest, ["source_file", "version"], "left_semi").select(*TYPED_LEG_COLUMNS)
 
 
-def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
-    log = join_path(store, MERGE_LOG)
-    return spark.read.parquet(log) if _exists(spark, log) else None
-
-
-def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, staging: str, label: str = "batch") -> int:
+def merge_leg_files(
+    spark: SparkSession, store: str, new_lines: DataFrame, staging: str, label: str = "batch", complete: bool = True
+) -> int:
     """Upsert the legs of the files in ``new_lines`` into the store by leg id.
 
-    ``new_lines`` holds whole files (all lines of each file it names).
-    ``staging`` is a folder this run owns, used to cut lineage before the
-    partitions are overwritten. Returns the number of legs written.
+    ``new_lines`` holds all lines of each file it names, or, if not
+    ``complete``, all that have arrived so far: then a file whose header is
+    still missing is no error. ``staging`` is a folder this run owns. Legs that
+    break a typing contract stop the merge before anything is stored. Returns
+    the number of legs written.
     """
     pin_utc(spark)
-    new_typed = type_legs(ingest_leg_files(new_lines)).drop("occurrence", "leg_id")
-    batch_files = new_typed.select("source_file").distinct()
     first = new_lines.agg(F.min("source_file")).first()[0]
     if first is None:
         return 0
+    version = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{label}"
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        path = join_path(staging, version, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
+    batch_files = staged(new_lines.select("source_file").distinct(), "files")
+    redo = type_legs(ingest_leg_files(new_lines, complete=complete)).drop("occurrence", "leg_id")
     stored = stored_legs(spark, store)
-    if stored is None:
-        redo = new_typed
-        before = None
-    else:
+    if stored is not None:
         # Stored files named after the first new file are renumbered too.
-        later = stored.where(F.col("source_file") > F.lit(first)).join(batch_files, "source_file", "left_anti")
-        redo = new_typed.unionByName(later.drop("occurrence", "leg_id"))
-        # Legs of earlier files per content hash, aggregated map-side, then
-        # kept only for hashes of this merge (both sides one row per hash).
-        merged_hashes = redo.select("leg_hash").distinct()
-        before = (
-            stored.where(F.col("source_file") < F.lit(first))
-            .join(F.broadcast(batch_files), "source_file", "left_anti")
-            .groupBy("leg_hash")
-            .agg(F.count(F.lit(1)).alias("_before"))
-            .join(merged_hashes, "leg_hash", "left_semi")
-        )
+        others = join_small(stored, batch_files, "source_file", "left_anti")
+        redo = redo.unionByName(others.where(F.col("source_file") > F.lit(first)).drop("occurrence", "leg_id"))
+    redo = staged(redo, "typed")
 
     numbered = ordinal_within_key(
         redo,
@@ -93,25 +93,26 @@ def merge_leg_files(spark: SparkSession, store: str, new_lines: DataFrame, stagi
         pieces=[F.col("source_file"), F.floor(F.col("line_no") / F.lit(ORDINAL_BLOCK_LINES))],
         out="_rank",
     )
-    if before is not None:
-        # Broadcast when small; otherwise a sort-merge join whose skewed
-        # partitions adaptive execution splits.
-        numbered = join_small(numbered, before, "leg_hash", "left")
-        occ = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
-    else:
-        occ = F.col("_rank")
-    out = numbered.withColumn("occurrence", occ.cast("int")).withColumn(
+    occ = F.col("_rank")
+    if stored is not None:
+        # How often earlier files hold the content of these legs: stored legs
+        # are first reduced to those hashes, then counted.
+        hashes = staged(redo.select("leg_hash").distinct(), "hashes")
+        earlier = others.where(F.col("source_file") < F.lit(first)).select("leg_hash")
+        before = join_small(earlier, hashes, "leg_hash", "left_semi").groupBy("leg_hash").agg(F.count(F.lit(1)).alias("_before"))
+        numbered = join_small(numbered, staged(before, "before"), "leg_hash", "left")
+        occ = occ + F.coalesce(F.col("_before"), F.lit(0))
+    keyed = numbered.withColumn("occurrence", occ.cast("int")).withColumn(
         "leg_id", F.concat_ws("#", "leg_hash", F.col("occurrence").cast("string"))
     ).select(*TYPED_LEG_COLUMNS)
 
-    version = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{label}"
-    stage = join_path(staging, version)
-    out.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
-    n = staged.count()
-    staged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "source_file").parquet(
+    out = staged(keyed, "keyed")
+    checks = typing_checks(redo, out)
+    require_typing_contracts(checks)
+    out.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "source_file").parquet(
         join_path(store, "legs")
     )
-    log = batch_files.select("source_file", F.lit(version).alias("version"), F.current_timestamp().alias("merged_at"))
+    written = out.select("source_file").union(batch_files).distinct()
+    log = written.select("source_file", F.lit(version).alias("version"), F.current_timestamp().alias("merged_at"))
     log.write.mode("append").parquet(join_path(store, MERGE_LOG))
-    return n
+    return checks["typed_rows"]

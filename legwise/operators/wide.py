@@ -64,5 +64,5 @@ def wide_flight_table(
         "planned_speed_kmh", "punctual_departure", "punctual_arrival", "delay_class", "resolved",
         "flight_status", "flown", "cancelled", "scheduled", "in_punctuality", "in_cancellation",
         "agency_duplicate", "source_repeat", "ghost", "operational_cancel", "atypical_day", "implausible_speed",
-        "dest_operates_at_night", "source_file",
+        "dest_operates_at_night", "fraction_marker", "source_file",
     )

@@ -25,7 +25,7 @@ from legwise.operators import dimensions, fact as fact_ops, kpis, legs, reports,
 from legwise.session import join_path, new_run_folder, pin_utc
 from legwise.sources import leg_files, registries
 from legwise.sources.tables import (
-    AGENT_REQUESTS, LEG_LINES, OPERATION_CODES, REGISTRY_LINES, SERVICE_KEYS, read_table,
+    AGENT_REQUESTS, LEG_LINES, OPERATION_CODES, REGISTRY_LINES, SERVICE_KEYS, read_table, tables_state,
 )
 
 
@@ -57,6 +57,7 @@ class Layers:
         self._lock = threading.RLock()
         self.warnings: list[str] = []
         self.checks: dict = {}
+        self.export_summary: DataFrame | None = None
 
     # -- sources -------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
@@ -94,15 +95,18 @@ class Layers:
         failure stops the run, or is only recorded when the layers are not
         strict (the contract report then shows it). ``partition_by`` writes
         one folder per value of that column (the leg-grain tables use the
-        planned month), so queries on a period read only its folders; the
-        table is read back with its own column order and types.
+        planned month), so queries on a period read only its folders; rows are
+        brought together by that column first, large values in several parts,
+        so a folder gets a few files and not one per task. The table is read
+        back with its own column order and types.
         """
         with self._lock:
             if name in self._failed:
                 raise self._failed[name]
             if name not in self._tables:
                 df = build()
-                writer = df.write.mode("errorifexists")
+                together = df.hint("rebalance", F.col(partition_by)) if partition_by else df
+                writer = together.write.mode("errorifexists")
                 if partition_by:
                     writer = writer.partitionBy(partition_by)
                 writer.parquet(self.path(name))
@@ -270,26 +274,28 @@ class Layers:
         )
 
 
-_REGISTRY: dict[tuple, Layers] = {}
+_REGISTRY: dict[tuple, tuple[tuple, Layers]] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
 def layers_for(spark: SparkSession, source_dir: str, params: Params = DEFAULT, strict: bool = True) -> Layers:
-    """The pipeline of ``source_dir`` for this session, built at most once.
+    """The pipeline of ``source_dir`` for this session, built once for each
+    state of the source tables.
 
     Reports of one session share the written layers instead of recomputing
-    the fact for each of them.
+    the fact for each of them; after a source table changed, they are rebuilt.
     """
+    state = tables_state(spark, source_dir)
     key = (id(spark._jsparkSession), source_dir.rstrip("/"), params, strict)
     with _REGISTRY_LOCK:
-        if key not in _REGISTRY:
-            _REGISTRY[key] = Layers(spark, source_dir, params, strict=strict)
-        return _REGISTRY[key]
+        if key not in _REGISTRY or _REGISTRY[key][0] != state:
+            _REGISTRY[key] = state, Layers(spark, source_dir, params, strict=strict)
+        return _REGISTRY[key][1]
 
 
 def forget_layers(spark: SparkSession | None = None) -> None:
-    """Drop the cached pipelines (of one session, or all), e.g. after the
-    source tables changed; the next job rebuilds its layers in a new folder."""
+    """Drop the cached pipelines (of one session, or all); the next job
+    rebuilds its layers in a new folder."""
     with _REGISTRY_LOCK:
         for key in list(_REGISTRY):
             if spark is None or key[0] == id(spark._jsparkSession):

@@ -192,7 +192,7 @@ def airport_hour_kpi(spark: SparkSession, d: str) -> DataFrame:
 
 def route_delay_quantiles_approx(spark: SparkSession, d: str) -> DataFrame:
     """Approximate arrival-delay median and p90 per route-month group, at bounded rank error."""
-    return _rdq(_L(spark, d).fact())
+    return _rdq(_L(spark, d).fact(), _PARAMS.get())
 
 
 # ---- reports -------------------------------------------------------------------------------
@@ -420,23 +420,20 @@ def wide_flight_table(spark: SparkSession, d: str) -> DataFrame:
     return _L(spark, d).wide()
 
 
-_EXPORTED: dict[int, DataFrame] = {}
-
-
 def _export(spark: SparkSession, d: str):
     from legwise.plans import export
 
     L = _L(spark, d)
-    if id(L) not in _EXPORTED:
+    if L.export_summary is None:
         summary = export.gold_csv_export(spark, L, L.path("export"))
-        _EXPORTED[id(L)] = spark.createDataFrame(summary.collect(), summary.schema)
+        L.export_summary = spark.createDataFrame(summary.collect(), summary.schema)
     return L, L.path("export")
 
 
 def gold_csv_export(spark: SparkSession, d: str) -> DataFrame:
     """Writes the seven analytic tables as single CSV files; one row per file written."""
     L, _ = _export(spark, d)
-    return _EXPORTED[id(L)]
+    return L.export_summary
 
 
 def typed_export_reload(spark: SparkSession, d: str) -> DataFrame:

@@ -28,22 +28,24 @@ def physical_line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("source_file").agg((F.count(F.lit(1)) - F.lit(2)).alias("physical_lines"))
 
 
-def header_problems(lines: DataFrame, expected=LEG_HEADER) -> DataFrame:
-    """Files whose header (line 2) lacks any expected name, with the names missing."""
+def header_problems(lines: DataFrame, expected=LEG_HEADER, complete: bool = True) -> DataFrame:
+    """Files whose header (line 2) lacks any expected name, with the names
+    missing. A file without a header lacks them all, unless files may still be
+    incomplete."""
     files = lines.select("source_file").distinct()
     headers = lines.where(F.col("line_no") == 2).select(
         "source_file", split_quoted_semicolon(F.col("line")).alias("names")
     )
     want = F.array(*[F.lit(n) for n in expected])
     return (
-        files.join(headers, "source_file", "left")
+        files.join(headers, "source_file", "left" if complete else "inner")
         .select("source_file", F.coalesce(F.array_except(want, F.col("names")), want).alias("missing"))
         .where(F.size("missing") > 0)
     )
 
 
-def require_header(lines: DataFrame, expected=LEG_HEADER) -> None:
-    bad = header_problems(lines, expected).limit(5).collect()
+def require_header(lines: DataFrame, expected=LEG_HEADER, complete: bool = True) -> None:
+    bad = header_problems(lines, expected, complete).limit(5).collect()
     if bad:
         raise ContractError(f"header lacks expected names: {[(r.source_file, r.missing) for r in bad]}")
 
@@ -100,12 +102,12 @@ def require_reconciled(recon: DataFrame) -> None:
         raise ContractError(f"parsed rows differ from physical lines: {[r.asDict() for r in bad]}")
 
 
-def ingest_leg_files(lines: DataFrame, ingested_at=None, check: bool = True) -> DataFrame:
+def ingest_leg_files(lines: DataFrame, ingested_at=None, check: bool = True, complete: bool = True) -> DataFrame:
     """Raw leg table from the leg-file lines, after the header check.
 
     Reconciliation needs the written table, so callers that persist the result
     run :func:`reconcile` on it afterwards (see the pipeline layers).
     """
     if check:
-        require_header(lines)
+        require_header(lines, complete=complete)
     return parse_leg_lines(lines, preamble_dates(lines), ingested_at)

@@ -29,6 +29,19 @@ def table_path(source_dir: str, name: str) -> str:
     return join_path(source_dir, f"{name}.parquet")
 
 
+def tables_state(spark: SparkSession, source_dir: str) -> tuple:
+    """What tells whether source tables have changed: for each one its time of
+    change, number of files and bytes, as the file system lists them."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            size = fs.getContentSummary(path)
+            found.append((name, fs.getFileStatus(path).getModificationTime(), size.getFileCount(), size.getLength()))
+    return tuple(found)
+
+
 # Tables whose rows are parsed with per-row text work; spread them over the
 # cluster when the files arrive in fewer splits than there are cores.
 PARSED_TABLES = (LEG_LINES, AGENT_REQUESTS)

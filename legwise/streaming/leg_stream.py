@@ -1,10 +1,11 @@
 """Streaming ingest of leg files.
 
-Leg files land in a folder as line tables (``source_file, line_no, line``),
-one parquet file per leg file, all lines of a leg file together. Two jobs
-read that folder as a stream with a declared schema:
+Leg files land in a folder as line tables (``source_file, line_no, line``); a
+leg file may arrive in any number of parts. Two jobs read that folder as a
+stream with a declared schema:
 
-* :func:`start_leg_upsert` types and keys each micro-batch and upserts it into
+* :func:`start_leg_upsert` keeps the lines that arrived, types and keys all
+  lines so far of the files that a micro-batch touches, and upserts them into
   the typed leg table by leg id (the batch merge of
   :mod:`legwise.operators.upsert`, idempotent, so a replayed micro-batch after
   a restart writes the same rows again);
@@ -16,6 +17,8 @@ Both checkpoint their progress in a folder given by the caller.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from legwise.config import CANCELLED, FLOWN, LEG_FIELDS
 from legwise.functions.text import field, split_quoted_semicolon
 from legwise.functions.timecols import parse_wall_clock
+from legwise.operators.joins import join_small
 from legwise.operators.upsert import merge_leg_files
 from legwise.session import join_path, pin_utc
 from legwise.sources.tables import SCHEMAS, LEG_LINES
@@ -43,6 +47,22 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _lines_so_far(batch: DataFrame, batch_id: int, kept: str) -> DataFrame:
+    """Add a micro-batch to the lines kept in ``kept``; all lines of its files.
+
+    A micro-batch that is run again after a failure is kept a second time, and
+    only its newest copy counts."""
+    spark, run = batch.sparkSession, dt.datetime.now(dt.timezone.utc).strftime("r%Y%m%dT%H%M%S%f")
+    stamped = batch.withColumn("batch_id", F.lit(batch_id)).withColumn("run", F.lit(run))
+    stamped.write.mode("append").partitionBy("source_file", "batch_id", "run").parquet(kept)
+    schema = f"{SCHEMAS[LEG_LINES]}, batch_id bigint, run string"
+    # One name for each leg file of a micro-batch; it selects folders to read.
+    names = [r[0] for r in batch.select("source_file").distinct().collect()]
+    lines = spark.read.schema(schema).parquet(kept).where(F.col("source_file").isin(names))
+    newest = lines.groupBy("batch_id").agg(F.max("run").alias("run"))
+    return join_small(lines, newest, ["batch_id", "run"], "left_semi").select("source_file", "line_no", "line")
+
+
 def start_leg_upsert(
     spark: SparkSession,
     landing: str,
@@ -56,7 +76,9 @@ def start_leg_upsert(
     staging = join_path(checkpoint, "_staging")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_leg_files(batch.sparkSession, store, batch, staging, label=f"s{batch_id:08d}")
+        if not batch.isEmpty():
+            lines = _lines_so_far(batch, batch_id, join_path(checkpoint, "lines"))
+            merge_leg_files(batch.sparkSession, store, lines, staging, label=f"s{batch_id:08d}", complete=False)
 
     w = line_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", join_path(checkpoint, "upsert")

@@ -7,10 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from legwise.config import Params
+from legwise.functions.text import split_quoted_semicolon
 from legwise.operators import rules
 from legwise.operators.fact import build_fact
 from legwise.operators.legs import TYPED_LEG_COLUMNS, type_legs, typed_legs
 from legwise.operators.ordinal import ordinal_within_key
+from legwise.operators.reports import route_reliability_trend
+from legwise.plans.layers import layers_for
 from legwise.sources.leg_files import ingest_leg_files, reconcile
 
 HEADER = ('"Carrier ICAO";"Flight Number";"Authorization Code (DI)";"Line Type Code";"Origin Aerodrome ICAO";'
@@ -227,3 +230,36 @@ def test_typing_checks_count_violations(spark):
     c = typing_checks(typed, typed)
     assert c == {"raw_rows": 4, "typed_rows": 4, "status_outside_domain": 1, "negative_duration": 2,
                  "duplicate_leg_hash": 1, "duplicate_leg_id": 1}
+
+
+def test_a_line_may_hold_very_many_quoted_pieces(spark):
+    # Made-up broken line: one field of 100,000 quoted pieces among plain ones.
+    piece = '"a;b"x' * 100_000
+    lines = [f'1;{piece};"2";3', 'a;"b;c;d', '"a";b";"c"', "", ";"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_quoted_semicolon(F.col("line")).alias("f")).collect()}
+    assert got[0] == ["1", piece, "2", "3"]
+    # With an odd number of quotes, separators count from the line's end.
+    assert got[1] == ['a;"b', "c", "d"]
+    assert got[3] == [""] and got[4] == ["", ""]
+
+
+def test_route_trend_compares_neighbouring_months_only(spark):
+    rows = [("R", "A", "B", "C", "domestic", dt.date(2025, m, 1), 10, share, 50.0) for m, share in ((1, 0.5), (2, 0.75), (6, 0.25))]
+    kpi = spark.createDataFrame(
+        rows,
+        "route string, origin_icao string, dest_icao string, carrier_icao string, scope string, month_start date, "
+        "legs bigint, on_time_share double, reliability_index double",
+    )
+    got = {r.month_start.month: (r.previous_month, r.on_time_share_change) for r in route_reliability_trend(kpi).collect()}
+    assert got == {1: (None, None), 2: (dt.date(2025, 1, 1), 0.25), 6: (None, None)}
+
+
+def test_jobs_notice_a_changed_source(spark, tmp_path):
+    lines = lines_frame(spark, {"legs_202501_p00.csv": [leg_line("AAA", "1", "0", "N", "SBAA", "SBBB", "", "", "", "", "CANCELADO", "")]})
+    table = str(tmp_path / "leg_file_lines.parquet")
+    lines.write.parquet(table)
+    assert layers_for(spark, str(tmp_path)).raw_legs().count() == 1
+    assert layers_for(spark, str(tmp_path)) is layers_for(spark, str(tmp_path))
+    lines.withColumn("source_file", F.lit("legs_202502_p00.csv")).write.mode("append").parquet(table)
+    assert layers_for(spark, str(tmp_path)).raw_legs().count() == 2

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from legwise.operators.legs import typed_legs
-from legwise.operators.upsert import stored_legs
+from legwise.operators.upsert import merge_leg_files, stored_legs
 from legwise.sources.leg_files import ingest_leg_files
 from legwise.streaming.leg_stream import current_daily_counts, start_daily_counts, start_leg_upsert
 
@@ -67,3 +67,26 @@ def test_daily_counts_keep_legs_far_behind_the_newest_date(spark, tmp_path):
         _land(spark, files, landing, [name])
         start_daily_counts(spark, os.path.join(landing, "*"), out, ckpt).awaitTermination()
     assert current_daily_counts(spark, out).agg({"legs": "sum"}).first()[0] == 3
+
+
+def test_a_leg_file_may_arrive_in_parts(spark, tmp_path):
+    files = _files()
+    lines = lines_frame(spark, files)
+    landing, store, ckpt = (str(tmp_path / x) for x in ("landing", "store", "ckpt"))
+    # The end of each file lands before its preamble and header, with a restart between.
+    for part, some in (("end", "line_no > 3"), ("start", "line_no <= 3")):
+        lines.where(some).coalesce(1).write.parquet(os.path.join(landing, part))
+        start_leg_upsert(spark, os.path.join(landing, "*"), store, ckpt).awaitTermination()
+    cols = ["leg_id", "source_file", "line_no", "published_on"]
+    want, got = (df.select(*cols).collect() for df in (typed_legs(ingest_leg_files(lines)), stored_legs(spark, store)))
+    assert sorted(got) == sorted(want) and len(got) == 7
+
+
+def test_an_unfinished_merge_is_not_read(spark, tmp_path):
+    store = str(tmp_path / "store")
+    merge_leg_files(spark, store, lines_frame(spark, _files()), str(tmp_path / "staging"))
+    legs = spark.read.parquet(os.path.join(store, "legs"))
+    # Half of a newer version, as a merge leaves it that ended while writing.
+    half = legs.where("line_no = 3").withColumn("version", F.lit("99990101T000000-late"))
+    half.write.mode("append").partitionBy("version", "source_file").parquet(os.path.join(store, "legs"))
+    assert stored_legs(spark, store).count() == 7
