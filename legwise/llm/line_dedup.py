@@ -59,21 +59,20 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Rows that repeat a document exactly count as one and stay alike.
     """
     taken = [c for c in docs.columns if c.lower() != "removed"]
-    seen = stored(_lines(docs).select("doc_id", "version", "at", "id", F.slice(_shingles(F.col("line")), 1, LEAST).alias("least")), "lines")
-    items = stored(seen.groupBy("id").agg(F.min("least").alias("least")), "line-items")
+    # Shingles are cut once for each different line, however often it stands in the corpus.
+    different = _lines(docs).groupBy("id").agg(F.first("line").alias("line")).select("id", _shingles(F.col("line")).alias("found"))
+    items = stored(different.select("id", "found", F.slice("found", 1, LEAST).alias("least")), "line-items")
     least = lambda i: F.get("least", F.lit(i))
     two = [F.when(least(j).isNotNull(), F.xxhash64(least(i), least(j))) for i, j in combinations(range(LEAST), 2)]
     keys = F.array(*two, F.when(F.size("least") == 1, F.xxhash64(least(0))))
     inside = shared_members(items.select("id", F.explode(keys).alias("key")).where("key is not null"))
 
-    near = inside.select("id").distinct()
-    full = stored(_lines(docs).join(near, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).select("id", _shingles(F.col("line")).alias("found")), "line-shingles")
-    a, b = full.toDF("a", "a_found"), full.toDF("b", "b_found")
+    a, b = (items.select(F.col("id").alias(x), F.col("found").alias(f"{x}_found")) for x in "ab")
     links = stored(hub_pairs(inside, HUBS).join(b, "b").join(a, "a").where(_alike("a_found", "b_found")).select("a", "b"), "line-links")
 
     labels = components(links)
 
-    placed = stored(seen.join(labels, "id", "left").select("doc_id", "version", "at", F.coalesce("label", "id").alias("label")), "labelled-lines")
+    placed = stored(_lines(docs).select("doc_id", "version", "at", "id").join(labels, "id", "left").select("doc_id", "version", "at", F.coalesce("label", "id").alias("label")), "labelled-lines")
     place = F.struct("doc_id", "at", "version")
     repeated = stored(placed.groupBy("label").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("label", "first"), "repeated-lines")
     dropped = placed.join(repeated, "label").where(place != F.col("first")).groupBy("doc_id", "version").agg(F.collect_set("at").alias("dropped"))
