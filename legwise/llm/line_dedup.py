@@ -1,14 +1,17 @@
 """Removing lines that repeat, also with small changes, across a corpus.
 
 A line's shingles are runs of ``LENGTH`` characters, one from the start of
-each word. Its signature holds the ``LEAST`` smallest shingle hashes, and every
-two of them make a table key: similar lines share some key with near certainty
-(0.993 at a similarity of 0.8). Under each key, all lines are compared with
-``HUBS`` of them by all their shingles, so that the work grows with the number
-of lines and not with the square of a group. Similar lines are joined into
-components, and of each component only its first line in the corpus stays. Two
-similar lines stay apart only if no chain over hubs of their common keys
-connects them.
+each word, and several inside longer runs without white space, such as
+addresses or Chinese text: these start at the signs ``CUTS``, and at most
+``LENGTH`` characters apart. So every character counts, and after a change the
+shingles soon start at the same places again. A line's signature holds the
+``LEAST`` smallest shingle hashes, and every two of them make a table key:
+similar lines share some key with near certainty (0.993 at a similarity of
+0.8). Under each key, all lines are compared with ``HUBS`` of them by all their
+shingles, so that the work grows with the number of lines and not with the
+square of a group. Similar lines are joined into components, and of each
+component only its first line in the corpus stays. Two similar lines stay apart
+only if no chain over hubs of their common keys connects them.
 
 Everything is built from DataFrame functions. Equal lines are one item from
 the start, so a line that a third of all documents carry is no larger group
@@ -26,6 +29,8 @@ from legwise.llm.linking import components, hub_pairs, shared_members
 from legwise.llm.tables import bound, stored
 
 LENGTH = 12
+#: Where shingles start inside long runs: about as often as words do in other text.
+CUTS = r"[^\p{L}\p{N}]|[aAoO05\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
 LEAST = 5
 #: Lines under each key, drawn by hash, that all others there are compared with.
 HUBS = 8
@@ -35,7 +40,8 @@ ALIKE = 80
 
 def _shingles(line: Column) -> Column:
     """The sorted hashes of a line's shingles."""
-    runs = F.regexp_extract_all(line, F.lit(rf"(?=(.{{1,{LENGTH}}}))\S+\s*"), F.lit(1))
+    step = rf"(?:\S{{1,{LENGTH}}}+(?!\S)|\S(?:(?!{CUTS})\S){{0,{LENGTH - 1}}})\s*"
+    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{LENGTH}}})){step}"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
 
 

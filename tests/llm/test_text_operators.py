@@ -114,6 +114,21 @@ def test_lines_repeated_with_small_changes_go(spark):
     assert left == {1: (rows[0][1], 0), 2: ("new line", 2), 3: ("", 1)}
 
 
+def test_lines_that_only_start_alike_stay(spark):
+    # Made-up addresses and sentences.
+    lines = [
+        "https://www.example.org/harbour/opening-hours",
+        "https://www.example.org/museum/tickets-and-tours",
+        "See https://www.alpha.example/weather",
+        "See https://www.beta.example/trains",
+        "今天下午我们一起去公园散步然后回家吃晚饭",
+        "今天下午我们一起去公园看书直到天黑才离开",
+    ]
+    docs = [*enumerate(lines), (10, lines[0]), (11, "https://www.example.org/museum/tickets-and-tour"), (12, "昨" + lines[4])]
+    left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert left == dict(enumerate(lines)) | {10: "", 11: "", 12: ""}
+
+
 def test_near_copies_form_chains(spark):
     base = [f"w{k}" for k in range(100)]
     rows = [(i, " ".join(base[2 * i : 2 * i + 60])) for i in range(4)] + [(9, "something else"), (10, None)]
