@@ -26,13 +26,13 @@ WINDOW = 8
 CORE = 0.75
 STEPS = 3
 FEWEST = 50
-#: Squared distance; for normal data, one document in 10 million is beyond it.
-FAR = 38.0
+#: Squared distance; for normal data in four dimensions, one document in 100 is beyond it.
+FAR = 13.28
 #: What the covariance of the nearest 75% in four dimensions lacks for normal data.
 CONSISTENT = 1.49
 #: The transformed statistics, and the spread that each has at least: smaller
 #: differences never make an outlier.
-SPREAD = {"length": 0.5, "word_length": 0.1, "symbols": 0.1, "repeats": 0.15}
+SPREAD = {"length": 0.5, "word_length": 0.1, "symbols": 0.05, "repeats": 0.15}
 
 
 def _repeated(hashes: Column) -> Column:

@@ -98,6 +98,14 @@ def test_an_outlier_is_rejected_and_small_groups_are_kept(spark, no_docs):
     assert outliers.quality(no_docs).count() == 0
 
 
+def test_text_cut_up_by_symbols_is_rejected(spark):
+    # Made-up texts: clean ones, one with two symbols, and one with a symbol after each word.
+    words = [f"word{k}" for k in range(90)]
+    rows = [(i, " ".join(words[: 40 + i % 50]), "en", "s") for i in range(60)]
+    rows += [(98, " ".join(words[:60]) + " $5 & more", "en", "s"), (99, " | ".join(words[:60]), "en", "s")]
+    assert [r.doc_id for r in outliers.quality(spark.createDataFrame(rows, DOCS)).where("not kept").collect()] == [99]
+
+
 def test_odd_rows_pass_every_operator(odd_docs, no_docs):
     for docs, n in ((odd_docs.withColumn("removed", F.lit("own")), len(ODD)), (no_docs, 0)):
         assert near_duplicates.near_duplicates(docs).count() == n
