@@ -82,6 +82,25 @@ def test_page_text_leaves_out_what_is_no_article():
     assert main_text(None) == main_text("") == main_text("<p><b>") == ""
 
 
+def test_page_text_keeps_articles_in_wrappers_named_like_asides():
+    # Made-up pages.
+    one = "This is the first part of the text, and it is long enough to be judged by itself."
+    two = "And here is what the second part has to say, which is of the same length as the first."
+    aside = f"<div class=sidebar><p>{two}</div>"
+    assert main_text(f"<div class='content with-sidebar'><p>{one}</p>{aside}</div>") == one
+    assert main_text(f"<form action=/><div class=menu><a href=/>Home</a></div><p>{one}<p>{two}</form>") == f"{one}\n{two}"
+    assert main_text(f"<p>{two}</p><div class='page has-banner'><article><p>{one}<p>{one}</article></div>") == f"{two}\n{one}\n{one}"
+    assert main_text(f"<p>{one}</p><div class=comments><p>{two}<p>{two}<p>{two}</div>") == one
+
+
+def test_skipped_elements_without_end_tag_end_at_the_next():
+    # Made-up pages.
+    text = "This is the first part of the text, and it is long enough to be judged by itself."
+    assert main_text(f"<p class=ad>Buy this<p>{text}") == text
+    assert main_text(f"<ul><li class=share>Share this<li>{text}</ul>") == text
+    assert main_text(f"<ul><li class=ad>Buy this</ul><p>{text}") == text
+
+
 def test_text_statistics_count_repeated_windows(spark):
     text = "a b c d e f g h i a b c d e f g h\nx $\nx $\n"
     row = spark.createDataFrame([(text,), (None,)], "text string").select(*[c.alias(n) for n, c in outliers.text_statistics(F.col("text")).items()]).collect()
