@@ -31,9 +31,18 @@ def new_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keeps one document of each group of near copies, the one with the smallest
+    id. Rows that repeat an id and text are one; a row without an id is known by
+    its text."""
+    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    repeated = stored(keyed.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows")
+    once = keyed.join(repeated, "row_key", "left_anti").unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+
+    groups = near_duplicates.near_duplicates(once.select(F.col("row_key").alias("doc_id"), "text"))
+    ids = once.select("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("place"))
+    placed = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key"), "placed-rows")
+    kept = placed.groupBy("component_id").agg(F.min("place")["row_key"].alias("row_key")).select("row_key")
+    return once.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from legwise.llm import id_planes, letter_profiles, line_dedup, near_duplicates, outliers, source_mix, tree_search, weak_labels
 from legwise.llm.jobs import vocabulary
 from legwise.llm.merge_automaton import automaton, decoded, encoded
@@ -163,6 +164,15 @@ def test_near_copies_form_chains(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 0, 9: 9, 10: 10}
 
 
+def test_one_of_each_group_stays_with_repeated_or_missing_ids(spark):
+    # Made-up texts.
+    one, two, three = (" ".join(f"{w}{k}" for k in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (None, two + " more"), (3, three), (3, "another text"), (4, None)]
+    left = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    texts = [(r.doc_id, (r.text or "-")[:2]) for r in left]
+    assert sorted(texts, key=str) == [(1, "a0"), (3, "an"), (3, "c0"), (4, "-"), (None, "b0")]
+
+
 def test_targets_stop_at_the_repeat_limit():
     targets = source_mix.source_targets({"a": 100, "b": 10, None: 50}, 160)
     assert targets["b"] == 30 and sum(targets.values()) == pytest.approx(160) and targets[None] == pytest.approx(3 * targets["a"])
