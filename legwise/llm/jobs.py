@@ -4,11 +4,26 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import id_planes, letter_profiles, line_dedup, merge_automaton, near_duplicates, outliers, page_text, source_mix, tree_search, weak_labels
+from legwise.llm import (
+    id_planes,
+    importance_sampling,
+    letter_profiles,
+    line_dedup,
+    merge_automaton,
+    merkle_manifest,
+    near_duplicates,
+    outliers,
+    page_text,
+    prefix_tree,
+    source_mix,
+    tree_search,
+    weak_labels,
+)
 from legwise.llm.tables import corpus_table
 from legwise.session import new_run_folder
 
@@ -96,3 +111,35 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each document is well-written text, learned from weak labels."""
     return weak_labels.scored(corpus_table(spark, source_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The component of similar documents each document belongs to, by shingles
+    of four words of which 85% are the same."""
+    return prefix_tree.similar_documents(corpus_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def target_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the ``benchmark`` texts."""
+    drawn = importance_sampling.resampled(corpus_table(spark, source_dir, "documents"), corpus_table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Merkle proof of every document, and a trial of it: a fifth of the
+    documents, chosen by the checksum of their id, is presented with its letters
+    A-Z in lower case, and fails if that changes anything."""
+    docs = corpus_table(spark, source_dir, "documents")
+    leaf = lambda text: merkle_manifest.digest_of(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lower)).alias("presented"))
+    proofs = merkle_manifest.manifest(leaves, "source", "doc_id", "leaf")
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle_manifest.folded(F.coalesce("presented", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
