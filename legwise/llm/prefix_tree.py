@@ -14,6 +14,7 @@ documents in a table of fixed size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,16 +86,16 @@ def _arrays(found: list[np.ndarray]) -> pa.Array:
 class PrefixTree:
     """Sorted sets as a tree of their common beginnings.
 
+    Of a set, only the beginning may be given; ``sizes`` are those of whole sets.
     A node is ``(begin, end, first, last)``: the sets from ``first`` to before
     ``last``, in lexicographic order, agree up to ``end``, and up to ``begin``
     also with the other children of the node above.
     """
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
         # Numbers with the highest byte first compare like bytes.
         self.order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-        self.sets = [sets[i] for i in self.order]
-        self.sizes = np.array([len(s) for s in self.sets])
+        self.sets, self.sizes = [sets[i] for i in self.order], sizes[self.order]
         self._shared = np.array([0, *map(self._common, self.sets, self.sets[1:])])
 
     @staticmethod
@@ -104,7 +105,7 @@ class PrefixTree:
         return int(differ.argmax()) if differ.any() else size
 
     def node(self, begin: int, first: int, last: int) -> tuple[int, int, int, int]:
-        end = self._shared[first + 1 : last].min() if last - first > 1 else self.sizes[first]
+        end = self._shared[first + 1 : last].min() if last - first > 1 else len(self.sets[first])
         return begin, int(end), first, last
 
     def below(self, node: tuple[int, int, int, int]) -> list[tuple[int, int, int, int]]:
@@ -112,21 +113,23 @@ class PrefixTree:
         cuts = first + 1 + np.flatnonzero(self._shared[first + 1 : last] == end)
         return [self.node(end, a, b) for a, b in zip([first, *cuts], [*cuts, last])]
 
-    def alike(self, asked: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    def alike(self, asked: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each set of the tree, by its place in the list given, with the places
-        of all sets ``asked`` for that have ``percent`` of the union in common."""
+        of all sets ``asked`` for that have ``percent`` of the union in common.
+        Where only beginnings are known, with all that still can have."""
         values, owners = np.concatenate(asked), np.repeat(np.arange(len(asked)), [len(a) for a in asked])
         order = np.argsort(values, kind="stable")
-        values, owners, sizes = values[order], owners[order], np.array([len(a) for a in asked])
+        values, owners = values[order], owners[order]
+        # What follows the known beginning of a set asked for may be in it or not.
+        known = np.array([a[-1] if len(a) < n else np.iinfo(np.uint64).max for a, n in zip(asked, sizes)], np.uint64)
         open_nodes = [(self.node(0, 0, len(self.sets)), np.zeros(len(asked), np.int64))]
         while open_nodes:
             (begin, end, first, last), common = open_nodes.pop()
             path = self.sets[first][begin:end]
             left, right = np.searchsorted(values, path, "left"), np.searchsorted(values, path, "right")
             counts = right - left
-            if counts.any():
-                hits = np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                common = common + np.bincount(owners[hits], minlength=len(asked))
+            hits = np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            common = common + np.bincount(owners[hits], minlength=len(asked)) + len(path) - np.searchsorted(path, known, "right")
             own = self.sizes[first:last]
             # The most that any set below can still have in common, against the least it needs.
             most = np.minimum(common + (own.max() - end), sizes)
@@ -139,28 +142,66 @@ class PrefixTree:
                 open_nodes += [(node, common) for node in self.below((begin, end, first, last))]
 
 
-def _compared(asked: DataFrame, others: DataFrame, full: DataFrame, percent: int, label: str) -> DataFrame:
-    """The links (``a``, ``b``) between items ``asked`` for and ``others`` with
-    the same ``main``. Many or large sets are split into tiles on both sides."""
-    asked, others = (stored(side.join(full, "id"), f"{label}-{name}") for side, name in ((asked, "asked"), (others, "others")))
-    needed = lambda name: F.greatest(F.ceil(F.count("*") / SETS), F.ceil(F.sum(F.size("found")) / SHINGLES)).alias(name)
-    tiles = asked.groupBy("main").agg(needed("asks")).join(others.groupBy("main").agg(needed("rows")), "main")
+def _pairs(asked: pd.DataFrame, rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each of the ``rows`` with the places of the ones like it in ``asked``."""
+    if len(asked) and len(rows):
+        sets = lambda side: [found.view(np.uint64) for found in side["found"]]
+        ids, mains, own_ids, own_mains = (side[c].to_numpy() for side in (asked, rows) for c in ("id", "main"))
+        for row, near in PrefixTree(sets(rows), rows["n"].to_numpy()).alike(sets(asked), asked["n"].to_numpy(), percent):
+            near = near[(ids[near] != own_ids[row]) & (mains[near] == own_mains[row])]
+            if len(near):
+                yield row, near
+
+
+def _in_tiles(asked: DataFrame, others: DataFrame, sets: DataFrame, compare, schema: str, label: str) -> DataFrame:
+    """``compare`` for the items ``asked`` for and the ``others`` with the same
+    ``main``. Many or large sets are split into tiles on both sides; where there
+    are few, several ``main`` are compared together."""
+    share = F.greatest(F.count("*") / SETS, F.sum("n") / SHINGLES)
+    parts = lambda side, name: side.join(sets.select("id", "n"), "id").groupBy("main").agg(share.alias(name))
+    shares = stored(parts(asked, "asks").join(parts(others, "rows"), "main"), f"{label}-shares")
+    larger = F.greatest("asks", "rows")
+    together = math.ceil(shares.where(larger <= 1).agg(F.sum(larger)).first()[0] or 1)
+    place = F.when(larger <= 1, F.pmod(F.xxhash64("main"), F.lit(together))).otherwise(F.col("main"))
+    tiles = shares.select("main", (larger <= 1).alias("few"), place.alias("place"), *[F.ceil(c).alias(c) for c in ("asks", "rows")])
+
     part = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    keys = ["main", "ask", "row"]
-    left = asked.join(tiles, "main").withColumn("ask", part("asks")).withColumn("row", every("rows")).select(*keys, "id", "found")
-    right = others.join(tiles, "main").withColumn("row", part("rows")).withColumn("ask", every("asks")).select(*keys, "id", "found")
-
-    def tile(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        links = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
-        if len(asked) and len(rows):
-            sets = lambda side: [found.view(np.uint64) for found in side["found"]]
-            ids, others = asked["id"].to_numpy(), rows["id"].to_numpy()
-            for row, near in PrefixTree(sets(rows)).alike(sets(asked), percent):
-                links.append(pd.DataFrame({"a": ids[near], "b": others[row]}))
-        return pd.concat(links).query("a != b")
-
-    return stored(left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(tile, "a bigint, b bigint"), f"{label}-links")
+    keys = ["few", "place", "ask", "row"]
+    # A set is looked up before it is dealt to several tiles, so that no id is asked for too often.
+    asked, others = (side.join(tiles, "main").join(sets, "id") for side in (asked, others))
+    # Each side has column references of its own.
+    own = lambda side: side.select(*[F.col(c).alias(c) for c in (*keys, "main", "id", "n", "found")]).groupBy(keys)
+    left = own(asked.withColumn("ask", part("asks")).withColumn("row", every("rows")))
+    right = own(others.withColumn("row", part("rows")).withColumn("ask", every("asks")))
+    return stored(left.cogroup(right).applyInPandas(compare, schema), label)
+
+
+def _links(asked: DataFrame, others: DataFrame, starts: DataFrame, whole_sets, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what the items ``asked`` for and the
+    ``others`` with the same ``main`` have alike. The beginnings of the sets tell
+    which items can have a link at all; only these are compared as a whole."""
+
+    def possible(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found, linked = [], np.zeros(len(asked), bool)
+        for row, near in _pairs(asked, rows, percent):
+            found.append(row)
+            linked[near] = True
+        both = pd.concat([asked[linked].assign(asked=True), rows.iloc[found].assign(asked=False)])
+        return both[["main", "id", "asked"]]
+
+    def links(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        # One link to each group of connected items is enough to connect them all.
+        found, group = [], np.arange(len(asked))
+        for row, near in _pairs(asked, rows, percent):
+            groups, first = np.unique(group[near], return_index=True)
+            found += [(asked["id"].iat[near[k]], rows["id"].iat[row]) for k in first]
+            group[np.isin(group, groups)] = groups[0]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    near = _in_tiles(asked, others, starts, possible, "main bigint, id bigint, asked boolean", "possible-links").distinct()
+    side = lambda asked: near.where(F.col("asked") == asked).select("main", "id")
+    return _in_tiles(side(True), side(False), whole_sets(near.select("id").distinct()), links, "a bigint, b bigint", "confirmed-links")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,27 +220,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         found = [_ordered(t.as_py(), words, frequencies) for t in texts]
         prints = pa.array([xxhash.xxh3_128_digest(f.tobytes()) for f in found], pa.binary())
         starts = _arrays([f[: len(f) - (percent * len(f) + 99) // 100 + 1] for f in found])
-        return pa.StructArray.from_arrays([pa.array([len(f) for f in found], pa.int64()), prints, starts], ["n", "print", "first"])
+        return pa.StructArray.from_arrays([pa.array([len(f) for f in found], pa.int64()), prints, starts], ["n", "print", "found"])
 
     def sets(texts: pa.Array) -> pa.Array:
         return _arrays([_ordered(t.as_py(), words, frequencies) for t in texts])
 
-    sketch_of = F.arrow_udf(sketch, "n bigint, print binary, first array<bigint>")
+    sketch_of = F.arrow_udf(sketch, "n bigint, print binary, found array<bigint>")
     sets_of = F.arrow_udf(sets, "array<bigint>")
     found = stored(docs.select("doc_id", sketch_of("text").alias("s")).select("doc_id", "s.*"), "ordered-sets")
 
     known = found.where("n > 0 and doc_id is not null")
     items = stored(known.groupBy("n", "print").agg(F.min("doc_id").alias("id")), "different-sets")
-    members = known.join(items.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    inside = shared_members(members.select(F.explode("first").alias("key"), F.col("doc_id").alias("id")).distinct())
+    starts = known.join(items.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "found")
+    inside = shared_members(starts.select(F.explode("found").alias("key"), "id"))
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(inside.select("id").distinct(), "id", "left_semi")
-    full = stored(texts.select("id", sets_of("text").alias("found")), "whole-sets")
+    def whole_sets(ids: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+        return stored(texts.select("id", sets_of("text").alias("found")).withColumn("n", F.size("found").cast("bigint")), "whole-sets")
 
     # Every item is first compared with the smallest one that it meets.
     pairs = hub_pairs(inside).select(F.col("a").alias("main"), F.col("b").alias("id"))
-    links = _compared(pairs.select("main", F.col("main").alias("id")).distinct(), pairs, full, percent, "first")
-    links = links.union(_compared(*outsiders(inside, components(links)), full, percent, "further"))
+    links = _links(pairs.select("main", F.col("main").alias("id")).distinct(), pairs, starts, whole_sets, percent)
+    # Where no more than two meet, all is decided by that.
+    crowded = stored(inside.groupBy("key").count().where("count > 2").select("key"), "crowded-keys")
+    links = links.union(_links(*outsiders(inside.join(crowded, "key", "left_semi"), components(links)), starts, whole_sets, percent))
     labels = components(links)
     classes = stored(items.join(labels, "id", "left").select("n", "print", F.coalesce("label", "id").alias("component_id")), "classes")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

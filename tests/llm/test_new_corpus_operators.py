@@ -52,9 +52,17 @@ def test_prefix_tree_finds_what_comparing_all_pairs_finds():
     draw = np.random.default_rng(3)
     base = [np.unique(draw.integers(0, 400, draw.integers(1, 60))).astype(np.uint64) for _ in range(30)]
     sets = base + [b[draw.random(len(b)) > 0.1] for b in base if len(b) > 5] + base[:3]
-    found = {(row, int(a)) for row, near in prefix_tree.PrefixTree(sets).alike(sets[::2], 80) for a in near}
+    sizes = np.array([len(s) for s in sets])
+
+    def pairs(part):
+        tree = prefix_tree.PrefixTree([s[: part(len(s))] for s in sets], sizes)
+        return {(row, int(a)) for row, near in tree.alike([s[: part(len(s))] for s in sets[::2]], sizes[::2], 80) for a in near}
+
     alike = lambda x, y: 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y))
-    assert found == {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[::2]) if alike(x, y)}
+    linked = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[::2]) if alike(x, y)}
+    assert pairs(lambda size: size) == linked
+    # Beginnings leave few pairs open, and none of the linked ones out.
+    assert linked < pairs(lambda size: size // 4 + 1) and len(pairs(lambda size: size // 4 + 1)) < len(sets) * len(sets) / 8
 
 
 def components_by_all_pairs(texts, words, percent):
