@@ -207,14 +207,15 @@ def fill_template(template: Column, values: Column) -> Column:
     column the result does not have, or writes a digit of its own outside
     markers and rule names R1 to R6: numbers may only come from the data.
     """
-    markers = F.regexp_extract_all(template, F.lit(r"\{([^{}]+)\}"), 1)
-    keys = F.transform(markers, lambda m: F.lower(F.trim(m)))
+    marker = r"\{([^{}]+)\}"
+    keys = F.transform(F.regexp_extract_all(template, F.lit(marker), 1), lambda m: F.lower(_strip(m)))
     unknown = F.exists(keys, lambda k: ~F.array_contains(F.map_keys(values), k))
-    bare = F.regexp_replace(F.regexp_replace(template, r"\{[^{}]+\}", ""), r"\bR[1-6]\b", "")
-    filled = F.aggregate(
-        markers, template, lambda acc, m: F.replace(acc, F.concat(F.lit("{"), m, F.lit("}")), values[F.lower(F.trim(m))])
-    )
-    refuse = template.isNull() | (F.size(markers) == 0) | unknown | bare.rlike(r"\d") | values.isNull()
+    between = F.split(template, marker, -1)
+    own = F.regexp_replace(F.array_join(between, ""), r"\bR[1-6]\b", "")
+    # A value's text is never searched for markers itself.
+    texts = F.concat(F.transform(keys, lambda k: values[k]), F.array(F.lit("")))
+    filled = F.array_join(F.zip_with(between, texts, lambda b, t: F.concat(b, t)), "")
+    refuse = template.isNull() | (F.size(keys) == 0) | unknown | own.rlike(r"(?U)\d") | values.isNull()
     return F.when(~refuse, filled)
 
 
@@ -226,3 +227,85 @@ def answer_sentences(templates: DataFrame, result: DataFrame, order: list[str])
     return templates.crossJoin(F.broadcast(values)).select(
         "request_id", "template", fill_template(F.col("template"), F.col("values")).alias("sentence")
     )
+
+
+# ---- logged answers -------------------------------------------------------------------
+
+NO_ROWS = "A consulta não retornou nenhuma linha."
+FAILED = "O agente não conseguiu responder: "
+LISTED_ROWS = 5
+ERROR_TEXT_LEN = 300
+
+
+def cell_text(cell: Column) -> Column:
+    """Text of a logged value, which lies in the field of its type."""
+    flag = F.when(cell["flag"], "sim").when(~cell["flag"], "não")
+    return F.coalesce(flag, pt_br_number(cell["whole"], True), pt_br_number(cell["real"], False), cell["text"], F.lit("—"))
+
+
+def _values_by_name(names: Column, cells: Column) -> Column:
+    """A result row as a map from lower-case column name to text. Of columns with
+    the same name the last one counts."""
+    lower = F.transform(names, F.lower)
+    named = F.transform(F.arrays_zip(lower.alias("name"), cells.alias("cell")), lambda p: F.struct(p["name"], cell_text(p["cell"])))
+    last = F.filter(named, lambda p, i: p["name"].isNotNull() & ~F.array_contains(F.slice(lower, i + 2, F.size(lower) + 1), p["name"]))
+    return F.map_from_entries(last)
+
+
+def logged_answer_sentences(answers: DataFrame, result_rows: DataFrame) -> DataFrame:
+    """The sentence each logged answer template gives with the first row of the
+    request's result; NULL where the template is refused or there is no row."""
+    first = result_rows.where("row_no = 1").select("request_id", "cells").dropDuplicates(["request_id"])
+    both = answers.select("request_id", "answer_template", "column_names").join(first, "request_id", "left")
+    values = F.when(F.col("cells").isNotNull(), _values_by_name(F.col("column_names"), F.col("cells")))
+    return both.withColumn("values", values).select("request_id", "answer_template", fill_template(F.col("answer_template"), F.col("values")).alias("sentence"))
+
+
+def result_listings(answers: DataFrame, result_rows: DataFrame) -> DataFrame:
+    """Each request's result as text: the values of a single row, or the number of
+    rows and the first five. Only these five are ever brought together."""
+    counts = result_rows.groupBy("request_id").agg(F.count_distinct("row_no").alias("n"))
+    few = result_rows.where(F.col("row_no") <= LISTED_ROWS).dropDuplicates(["request_id", "row_no"])
+    few = few.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("row_no", "cells"))).alias("first_rows"))
+    found = answers.select("request_id", "column_names").join(counts, "request_id", "left").join(few, "request_id", "left")
+
+    pairs = lambda row: F.zip_with("column_names", row["cells"], lambda name, cell: F.concat(name, F.lit(": "), cell_text(cell)))
+    lines = F.transform("first_rows", lambda row: F.concat(F.lit("\n• "), F.array_join(pairs(row), " · ")))
+    many = F.when(F.col("n") > LISTED_ROWS, f". As {LISTED_ROWS} primeiras:").otherwise(":")
+    listing = (
+        F.when(F.col("n").isNull(), NO_ROWS)
+        .when(F.col("n") == 1, F.concat(F.lit("Resultado — "), F.array_join(pairs(F.col("first_rows")[0]), "; "), F.lit(".")))
+        .otherwise(F.concat(F.lit("A consulta retornou "), F.col("n").cast("string"), F.lit(" linhas"), many, F.array_join(lines, "")))
+    )
+    return found.select("request_id", listing.alias("listing"))
+
+
+def assistant_responses(
+    requests: DataFrame, answers: DataFrame, result_rows: DataFrame, service_keys: DataFrame, params: Params = DEFAULT
+) -> DataFrame:
+    """What each logged question was answered: an HTTP ``status`` and a text.
+
+    400: the question was refused; 422: its SQL was refused; 502: no SQL was
+    written or it failed, with the error text, secrets hidden; 200: the filled
+    sentence, or a listing of the result where the template was refused.
+    """
+    logged = one_per_request(requests).select("request_id", "generated_sql", "error_text")
+    parts = [
+        question_normalisation(requests, params).select("request_id", "verdict"),
+        sql_guard_audit(requests, params).select("request_id", "accepted"),
+        secret_redaction(requests, service_keys, params).select("request_id", "redacted"),
+        logged_answer_sentences(answers, result_rows).select("request_id", "sentence", F.lit(True).alias("answered")),
+        result_listings(answers, result_rows),
+    ]
+    for part in parts:
+        logged = logged.join(part, "request_id", "left")
+    status = (
+        F.when(F.col("verdict") != "ok", 400)
+        .when(F.col("generated_sql").isNull(), 502)
+        .when(~F.col("accepted"), 422)
+        .when(F.col("error_text").isNotNull() | F.col("answered").isNull(), 502)
+        .otherwise(200)
+    )
+    error = F.concat(F.lit(FAILED), F.coalesce(F.substring("redacted", 1, ERROR_TEXT_LEN), F.lit("")))
+    response = F.when(F.col("status") == 502, error).when(F.col("status") == 200, F.coalesce("sentence", "listing"))
+    return logged.withColumn("status", status).select("request_id", "status", response.alias("response"))

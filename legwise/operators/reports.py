@@ -209,17 +209,19 @@ def monthly_series(fact: DataFrame, drop_ghosts: bool = False) -> DataFrame:
 
 
 def weighted_national_cancellation(
-    monthly: DataFrame, days: DataFrame, ghosts: DataFrame, national: DataFrame, months: int = 12
+    monthly: DataFrame, typed: DataFrame, ghosts: DataFrame, national: DataFrame, months: int = 12
 ) -> DataFrame:
-    """Headline figures: leg-weighted monthly cancellation, ghost share, share outside the denominator."""
+    """Headline figures: leg-weighted cancellation of the first ``months`` months,
+    the share of ghost flights in all cancelled legs, and the share of records
+    outside the denominator."""
     first = monthly.orderBy("month").limit(months)
     w = first.agg(
         F.try_divide(F.sum(F.col("legs") * F.col("cancel_pct")), F.nullif(F.sum("legs"), F.lit(0)).cast("double")).alias(
             "weighted_cancel_pct"
         )
     )
-    g = ghosts.agg(F.sum("cancelled").alias("gc"))
-    d = days.agg(F.sum("cancelled").alias("dc"))
+    g = ghosts.agg(F.coalesce(F.sum("cancelled"), F.lit(0)).alias("gc"))
+    d = typed.agg(F.count(F.when(F.col("flight_status") == CANCELLED, 1)).alias("dc"))
     n = national.select(
         (F.lit(100.0) * F.try_divide(
             (F.col("records") - (F.col("eligible") - F.col("ghost_rows"))).cast("double"), F.nullif(F.col("records"), F.lit(0))

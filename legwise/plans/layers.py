@@ -25,7 +25,7 @@ from legwise.operators import dimensions, fact as fact_ops, kpis, legs, reports,
 from legwise.session import join_path, new_run_folder, pin_utc
 from legwise.sources import leg_files, registries
 from legwise.sources.tables import (
-    AGENT_REQUESTS, LEG_LINES, OPERATION_CODES, REGISTRY_LINES, SERVICE_KEYS, read_table, tables_state,
+    AGENT_ANSWERS, AGENT_REQUESTS, AGENT_RESULT_ROWS, LEG_LINES, OPERATION_CODES, REGISTRY_LINES, SERVICE_KEYS, read_table, tables_state,
 )
 
 
@@ -75,6 +75,12 @@ class Layers:
     def agent_requests(self) -> DataFrame:
         return self.source(AGENT_REQUESTS)
 
+    def agent_answers(self) -> DataFrame:
+        return self.source(AGENT_ANSWERS)
+
+    def agent_result_rows(self) -> DataFrame:
+        return self.source(AGENT_RESULT_ROWS)
+
     def service_keys(self) -> DataFrame:
         return self.source(SERVICE_KEYS)
 

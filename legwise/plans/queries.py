@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from legwise.config import DEFAULT, Params
-from legwise.operators import assistant_log, reports
+from legwise.operators import assistant_log, connections, refiled, reports
 from legwise.plans.layers import layers_for
 from legwise.sources import registries
 from legwise.operators.fact import DISTANCE_COLUMNS, LOCAL_TIME_COLUMNS, POPULATION_COLUMNS, PUNCTUALITY_COLUMNS
@@ -267,7 +267,7 @@ def weighted_national_cancellation(spark: SparkSession, d: str) -> DataFrame:
     L = _L(spark, d)
     fact = L.fact()
     return reports.weighted_national_cancellation(
-        reports.monthly_series(fact), L.days(), L.ghosts(), reports.national_summary(fact)
+        reports.monthly_series(fact), L.typed_legs(), L.ghosts(), reports.national_summary(fact)
     )
 
 
@@ -521,3 +521,29 @@ def carrier_monthly_punctuality(spark: SparkSession, d: str) -> DataFrame:
 def route_reliability_trend(spark: SparkSession, d: str) -> DataFrame:
     """Month-over-month change of each route's on-time share and reliability index."""
     return reports.route_reliability_trend(_L(spark, d).route_month_kpi())
+
+
+# ---- connections and repeated filings -------------------------------------------------------
+
+def missed_connections(spark: SparkSession, d: str) -> DataFrame:
+    """Per airport and carrier, planned connections and how many delays broke."""
+    return connections.missed_connections(_L(spark, d).fact())
+
+
+def refiled_leg_originals(spark: SparkSession, d: str) -> DataFrame:
+    """The leg that each leg filed again by the agency repeats."""
+    return refiled.refiled_leg_originals(_L(spark, d).typed_legs())
+
+
+# ---- answers of the assistant ---------------------------------------------------------------
+
+def answer_sentences(spark: SparkSession, d: str) -> DataFrame:
+    """The sentence each logged answer template gives with its result's first row."""
+    L = _L(spark, d)
+    return assistant_log.logged_answer_sentences(L.agent_answers(), L.agent_result_rows())
+
+
+def assistant_responses(spark: SparkSession, d: str) -> DataFrame:
+    """The status and text that each logged question was answered with."""
+    L = _L(spark, d)
+    return assistant_log.assistant_responses(L.agent_requests(), L.agent_answers(), L.agent_result_rows(), L.service_keys(), _PARAMS.get())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from legwise.session import join_path
 
@@ -10,6 +11,8 @@ LEG_LINES = "leg_file_lines"
 REGISTRY_LINES = "registry_lines"
 OPERATION_CODES = "operation_codes"
 AGENT_REQUESTS = "agent_requests"
+AGENT_ANSWERS = "agent_answers"
+AGENT_RESULT_ROWS = "agent_result_rows"
 SERVICE_KEYS = "service_keys"
 
 # Declared schemas: the jobs never infer types from the data.
@@ -21,6 +24,10 @@ SCHEMAS = {
         "request_id bigint, received_at timestamp_ntz, session_id string, question string, "
         "generated_sql string, error_text string"
     ),
+    AGENT_ANSWERS: "request_id bigint, answer_template string, column_names array<string>",
+    AGENT_RESULT_ROWS: (
+        "request_id bigint, row_no bigint, cells array<struct<flag: boolean, whole: bigint, real: double, text: string>>"
+    ),
     SERVICE_KEYS: "key_name string, key_value string",
 }
 
@@ -51,8 +58,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table; columns are selected in declared order."""
     df = spark.read.parquet(table_path(source_dir, name))
     if name in SCHEMAS:
-        cols = [c.strip().split(" ")[0] for c in SCHEMAS[name].split(",")]
-        df = df.select(*cols)
+        df = df.select(*StructType.fromDDL(SCHEMAS[name]).names)
     if name in PARSED_TABLES:
         df = spread(df)
     return df

@@ -1,6 +1,7 @@
 """Audits of the assistant's request log on small hand-built logs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from legwise.operators import assistant_log as A
 
@@ -106,3 +107,59 @@ def test_answer_sentences(spark):
     assert got[1] == "Foram 1.234.567 voos em SBGR, 35,50% pontuais (12, sim, —)."
     assert got[2] == "Segundo a R2, 1.234.567 voos."
     assert got[3] is None and got[4] is None and got[5] is None and got[6] is None
+
+
+CELLS = "array<struct<flag: boolean, whole: bigint, real: double, text: string>>"
+
+
+def test_cell_texts_follow_their_type(spark):
+    cells = [(True, None, None, None), (False, None, None, None), (None, 1234567, None, None), (None, None, -1234.5, None),
+             (None, None, 2000.0, None), (None, None, None, "x {a}"), (None, None, None, None)]
+    row = spark.createDataFrame([(cells,)], f"cells {CELLS}").select(F.transform("cells", A.cell_text)).first()
+    assert row[0] == ["sim", "não", "1.234.567", "-1.234,50", "2.000", "x {a}", "—"]
+
+
+# Templates, results and error texts below are made up for the test.
+def test_responses_by_status(spark):
+    ok = "SELECT a FROM t"
+    log = requests(spark, [
+        ("how many legs?", ok, None),            # 1 sentence
+        ("how many legs?", ok, None),            # 2 refused template, one row
+        ("how many legs?", ok, None),            # 3 refused template, seven rows
+        ("how many legs?", ok, None),            # 4 no rows
+        ("x", ok, None),                         # 5 question too short
+        ("how many legs?", None, "no key made-up-secret here"),  # 6 no SQL
+        ("how many legs?", "DROP TABLE t", "late"),              # 7 refused SQL
+        ("how many legs?", ok, "y" * 400),       # 8 failed
+        ("how many legs?", ok, None),            # 9 never answered
+        ("how many legs?", ok, None),            # 10 two rows
+    ])
+    log = log.union(log.where("request_id = 1"))
+    answers = spark.createDataFrame([
+        (1, "{ A } of {b}, R2, {a}", ["a", "B"]), (2, "7 of {a}", ["a", "a"]), (3, "{c}", ["a"]), (4, "{a}", ["a"]),
+        (5, "{a}", ["a"]), (7, "{a}", ["a"]), (8, "{a}", []), (10, None, ["a"]),
+    ], "request_id bigint, answer_template string, column_names array<string>")
+    n = lambda x: (None, x, None, None)
+    rows = [(1, 1, [n(1500), (None, None, None, "{a}")]), (2, 1, [n(1), n(2)]), (10, 2, [n(4)]), (10, 1, [n(3)]), (10, 1, [n(3)])]
+    rows += [(3, i, [n(i)]) for i in (7, 6, 5, 4, 3, 2, 1)]
+    results = spark.createDataFrame(rows, f"request_id bigint, row_no bigint, cells {CELLS}")
+    keys = spark.createDataFrame([("K", "made-up-secret")], "key_name string, key_value string")
+    got = {r.request_id: (r.status, r.response) for r in A.assistant_responses(log, answers, results, keys).collect()}
+    assert got == {
+        1: (200, "1.500 of {a}, R2, 1.500"),
+        2: (200, "Resultado — a: 1; a: 2."),
+        3: (200, "A consulta retornou 7 linhas. As 5 primeiras:" + "".join(f"\n• a: {i}" for i in range(1, 6))),
+        4: (200, "A consulta não retornou nenhuma linha."),
+        5: (400, None),
+        6: (502, "O agente não conseguiu responder: no key [oculto] here"),
+        7: (422, None),
+        8: (502, "O agente não conseguiu responder: " + "y" * 300),
+        9: (502, "O agente não conseguiu responder: "),
+        10: (200, "A consulta retornou 2 linhas:\n• a: 3\n• a: 4"),
+    }
+
+
+def test_the_last_of_columns_with_one_name_fills_the_sentence(spark):
+    answers = spark.createDataFrame([(1, "{a}!", ["a", "A"])], "request_id bigint, answer_template string, column_names array<string>")
+    results = spark.createDataFrame([(1, 1, [(None, 1, None, None), (None, 2, None, None)])], f"request_id bigint, row_no bigint, cells {CELLS}")
+    assert A.logged_answer_sentences(answers, results).first().sentence == "2!"
