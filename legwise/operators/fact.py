@@ -147,6 +147,27 @@ def punctuality_columns(params: Params = DEFAULT) -> list[Column]:
     ]
 
 
+# ---- rules over the whole period ---------------------------------------------
+
+RULE_COLUMNS = ("ghost", "atypical_day", "operational_cancel")
+
+
+def mark_rules(legs: DataFrame, ghosts: DataFrame, days: DataFrame, params: Params = DEFAULT, sizes: dict | None = None) -> DataFrame:
+    """``legs`` with the columns that depend on all legs of the period."""
+    sizes, limit = sizes or {}, params.broadcast_max_rows
+    ghost_keys = ghosts.select("carrier_icao", "flight_number", F.lit(True).alias("_ghost"))
+    day_keys = days.where(F.col("atypical")).select(F.col("day").alias("sched_date"), F.lit(True).alias("_atypical"))
+    j = join_small(legs, ghost_keys, ["carrier_icao", "flight_number"], "left", limit, sizes.get("ghosts"))
+    j = join_small(j, day_keys, "sched_date", "left", limit, sizes.get("days"))
+    ghost = F.coalesce(F.col("_ghost"), F.lit(False))
+    return j.select(
+        "*",
+        ghost.alias("ghost"),
+        F.coalesce(F.col("_atypical"), F.lit(False)).alias("atypical_day"),
+        ((F.col("flight_status") == CANCELLED) & ~ghost).alias("operational_cancel"),
+    ).drop("_ghost", "_atypical")
+
+
 # ---- the fact ---------------------------------------------------------------
 
 def build_fact(
@@ -165,8 +186,6 @@ def build_fact(
     ``airports`` for the broadcast checks.
     """
     sizes = sizes or {}
-    ghost_keys = ghosts.select("carrier_icao", "flight_number", F.lit(True).alias("_ghost"))
-    day_keys = days.where(F.col("atypical")).select(F.col("day").alias("sched_date"), F.lit(True).alias("_atypical"))
     origin = airport_dim.select(
         F.col("airport_icao").alias("origin_icao"),
         F.col("utc_offset").alias("origin_utc_offset"),
@@ -181,17 +200,12 @@ def build_fact(
         F.col("operates_at_night").alias("dest_operates_at_night"),
     )
     limit = params.broadcast_max_rows
-    j = join_small(typed, ghost_keys, ["carrier_icao", "flight_number"], "left", limit, sizes.get("ghosts"))
-    j = join_small(j, day_keys, "sched_date", "left", limit, sizes.get("days"))
+    j = mark_rules(typed, ghosts, days, params, sizes)
     j = join_small(j, origin, "origin_icao", "left", limit, sizes.get("airports"))
     j = join_small(j, dest, "dest_icao", "left", limit, sizes.get("airports"))
 
-    ghost = F.coalesce(F.col("_ghost"), F.lit(False))
     enriched = j.select(
         "*",
-        ghost.alias("ghost"),
-        F.coalesce(F.col("_atypical"), F.lit(False)).alias("atypical_day"),
-        ((F.col("flight_status") == CANCELLED) & ~ghost).alias("operational_cancel"),
         *population_columns(),
         *calendar_columns(),
         *local_time_columns(),

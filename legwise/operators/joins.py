@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwise.config import DEFAULT
+from legwise.session import new_run_folder
 
 
 def join_small(
@@ -25,3 +26,17 @@ def join_small(
     n = small.count() if rows is None else rows
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on=on, how=how)
+
+
+def only_repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose ``keys`` occur in other rows too (and the rare row
+    that only shares its short hash with another).
+
+    Where few keys repeat, grouping all rows to find them would shuffle the whole
+    table. Here only a short hash of each row's keys is counted; the rows are then
+    filtered against the few that repeat, where they are read.
+    """
+    short = F.xxhash64(*keys).alias("_short")
+    path = new_run_folder(df.sparkSession, "repeated-keys")
+    df.select(short).groupBy("_short").count().where("count > 1").select("_short").write.parquet(path)
+    return join_small(df.select("*", short), df.sparkSession.read.parquet(path), "_short", "left_semi").drop("_short")

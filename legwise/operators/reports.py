@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from legwise.config import CANCELLED
 from legwise.functions.rates import count_true, lower_quantile, pct, pct_true, ratio
-from legwise.operators.joins import join_small
+from legwise.operators.joins import join_small, only_repeated
 from legwise.operators.kpis import airport_hour_population
 
 
@@ -515,7 +515,7 @@ DUPLICATE_GROUP_KEYS = (
 def source_duplicate_groups(typed: DataFrame) -> DataFrame:
     """Content-identical legs repeated by the source, with the files they came
     from. The file set of a group is bounded by the number of files."""
-    g = typed.groupBy(*DUPLICATE_GROUP_KEYS).agg(
+    g = only_repeated(typed.select(*DUPLICATE_GROUP_KEYS, "source_file"), ["leg_hash"]).groupBy(*DUPLICATE_GROUP_KEYS).agg(
         F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("source_file")).alias("files")
     )
     return g.where(F.col("occurrences") > 1).select(*DUPLICATE_GROUP_KEYS, "occurrences", "files", F.size("files").alias("file_count"))
@@ -535,7 +535,7 @@ def key_uniqueness_probes(typed: DataFrame) -> DataFrame:
     """Duplicate groups under three candidate keys: business key, content hash, leg id."""
     def dup_groups(df: DataFrame, cols: list[str], probe: str) -> DataFrame:
         return (
-            df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            only_repeated(df.select(*cols), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
             .agg(F.count(F.lit(1)).alias("duplicate_groups"))
             .select(F.lit(probe).alias("probe"), "duplicate_groups")
         )

@@ -36,10 +36,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def table_at(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table in a folder, or None where nothing has been written yet."""
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
 def merged_files(spark: SparkSession, store: str) -> DataFrame | None:
     """The merge log: one row for each file of each finished merge."""
-    log = join_path(store, MERGE_LOG)
-    return spark.read.parquet(log) if _exists(spark, log) else None
+    return table_at(spark, join_path(store, MERGE_LOG))
 
 
 def stored_legs(spark: SparkSession, store: str) -> DataFrame | None:

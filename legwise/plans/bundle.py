@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from legwise.operators import reports
 from legwise.plans.layers import Layers
+from legwise.session import join_path
 
 
 def sections(layers: Layers) -> dict[str, DataFrame]:
@@ -46,8 +47,9 @@ def _section(name: str, df: DataFrame) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, layers: Layers, path: str | None = None) -> DataFrame:
-    """The bundle as one row per section; also written as JSON lines to the
-    new folder ``path`` when given."""
+    """The bundle as one row per section. When ``path``, a new folder, is given, it
+    is also written there as one JSON document: the generation time and each
+    section under its name."""
     rules = json.dumps({k: v for k, v in dataclasses.asdict(layers.params).items()}, default=list)
     parts = [spark.createDataFrame([("rules", 1, rules)], "section string, rows bigint, payload string")]
     parts += [_section(n, df) for n, df in sections(layers).items()]
@@ -56,5 +58,12 @@ def report_bundle(spark: SparkSession, layers: Layers, path: str | None = None)
         out = out.unionByName(p)
     out = out.withColumn("generated_at", F.current_timestamp())
     if path is not None:
-        out.coalesce(1).write.mode("errorifexists").json(path)
+        written = join_path(path, "sections")
+        out.write.mode("errorifexists").parquet(written)
+        out = spark.read.parquet(written)
+        sorted_sections = F.array_sort(F.collect_list(F.struct("section", "payload")))
+        entries = F.transform(sorted_sections, lambda s: F.concat(F.lit('"'), s["section"], F.lit('": '), s["payload"]))
+        stamp = F.concat(F.lit('"generated_at": "'), F.date_format(F.max("generated_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit('"'))
+        document = F.concat(F.lit("{"), F.array_join(F.concat(F.array(stamp), entries), ",\n"), F.lit("}"))
+        out.agg(document.alias("value")).coalesce(1).write.mode("errorifexists").text(join_path(path, "document"))
     return out

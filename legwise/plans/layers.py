@@ -131,6 +131,11 @@ class Layers:
                 self._tables[name] = written
             return self._tables[name]
 
+    def given(self, name: str, table: DataFrame) -> None:
+        """Use ``table``, which is written already, as the layer ``name``."""
+        with self._lock:
+            self._tables[name] = table
+
     def written(self) -> dict[str, DataFrame]:
         return dict(self._tables)
 

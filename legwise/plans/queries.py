@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwise.config import DEFAULT, Params
 from legwise.operators import assistant_log, connections, refiled, reports
+from legwise.plans import incremental
 from legwise.plans.layers import layers_for
 from legwise.sources import registries
 from legwise.operators.fact import DISTANCE_COLUMNS, LOCAL_TIME_COLUMNS, POPULATION_COLUMNS, PUNCTUALITY_COLUMNS
@@ -547,3 +548,15 @@ def assistant_responses(spark: SparkSession, d: str) -> DataFrame:
     """The status and text that each logged question was answered with."""
     L = _L(spark, d)
     return assistant_log.assistant_responses(L.agent_requests(), L.agent_answers(), L.agent_result_rows(), L.service_keys(), _PARAMS.get())
+
+
+# ---- arriving months ------------------------------------------------------------------------
+
+def leg_file_admission(spark: SparkSession, d: str) -> DataFrame:
+    """Per arriving leg file, the typing contracts it breaks and whether it was merged."""
+    return incremental.leg_file_admission(spark, d)
+
+
+def monthly_fact_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Per month, what the newest month's files change in the stored leg fact."""
+    return incremental.monthly_fact_refresh(spark, d, _PARAMS.get())

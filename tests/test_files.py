@@ -1,6 +1,6 @@
 """Raw files become line tables with physical line numbers and exact bytes."""
 
-from legwise.sources.files import read_leg_file_lines, read_registry_lines
+from legwise.sources.files import read_leg_file_lines, read_raw_lines, read_registry_lines
 
 
 def test_leg_files_to_lines(spark, tmp_path):
@@ -31,3 +31,24 @@ def test_a_blank_last_line_counts(spark, tmp_path):
     (tmp_path / "legs_202501_p00.csv").write_bytes(b"one\ntwo\n\n")
     rows = sorted(tuple(r)[1:] for r in read_leg_file_lines(spark, str(tmp_path)).collect())
     assert rows == [(1, "one"), (2, "two"), (3, "")]
+
+
+def test_numbers_do_not_depend_on_how_files_are_cut(spark, tmp_path):
+    # Made-up files: with a byte-order mark, carriage returns, repeated and empty lines, without a last line feed, empty.
+    texts = {
+        "a.txt": "﻿one\r\n" + "".join(f"{i % 7} é \r\n\n" for i in range(3000)),
+        "b.txt": "x\n" * 500 + "last",
+        "c.txt": "﻿only",
+        "d.txt": "",
+        "e.txt": "\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    want = [(n, i, line) for n, t in texts.items() for i, line in enumerate(t.removesuffix("\n").split("\n") if t else [], 1)]
+    conf, size = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for piece in ("700", size):
+            spark.conf.set(conf, piece)
+            assert sorted(map(tuple, read_raw_lines(spark, str(tmp_path)).collect())) == want
+    finally:
+        spark.conf.set(conf, size)

@@ -1,5 +1,6 @@
 """End-to-end properties of the pipeline on the small sample folder."""
 
+import json
 import math
 
 import pytest
@@ -147,7 +148,6 @@ def test_load_checks_match_pipeline_tables(spark, sf0001):
 
 
 def test_bundle_payload_round_trips(spark, sf0001):
-    import json
 
     from legwise.operators import reports
 
@@ -219,3 +219,27 @@ def test_threshold_override(spark, sf001):
         lowered = Q.atypical_days(spark, sf001).count()
     assert default == 0 and lowered > 300
     assert Q.atypical_days(spark, sf001).count() == 0
+
+
+def test_a_finding_that_no_longer_holds_fails(spark, sf0001):
+    from legwise.plans import export
+
+    layers, folder = Q._export(spark, sf0001)
+    pairs = layers.ghosts().count()
+    for given, status in ((pairs, "PASS"), (pairs + 1, "FAIL")):
+        board = export.load_scoreboard(spark, layers, folder, export.Findings(ghost_pairs=given)).collect()
+        assert [r.status for r in board if r.check == "finding ghost pairs"] == [status]
+        assert {r.status for r in board if r.check != "finding ghost pairs"} == {"PASS"}
+
+
+def test_the_bundle_is_one_json_document(spark, sf0001, tmp_path):
+    from legwise.plans.bundle import report_bundle, sections
+    from legwise.plans.layers import layers_for
+
+    layers = layers_for(spark, sf0001)
+    rows = report_bundle(spark, layers, str(tmp_path / "bundle")).collect()
+    (part,) = (tmp_path / "bundle" / "document").glob("part-*")
+    bundle = json.loads(part.read_text())
+    assert set(bundle) == {"rules", "generated_at", *sections(layers)}
+    assert all(json.loads(r.payload) == bundle[r.section] for r in rows)
+
