@@ -204,6 +204,15 @@ def _links(asked: DataFrame, others: DataFrame, starts: DataFrame, whole_sets, p
     return _in_tiles(side(True), side(False), whole_sets(near.select("id").distinct()), links, "a bigint, b bigint", "confirmed-links")
 
 
+def _of_similar_size(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (``key``, ``id``) with keys of which two sets share one only if
+    they also have about the same size ``n``, as similar sets do: each set goes
+    into its own class of sizes and the next larger one."""
+    width = max(math.log(100 / percent), 0.001) * 1.0001
+    size_class = F.floor(F.log("n") / F.lit(width))
+    return members.select(F.explode(F.array(F.xxhash64("key", size_class), F.xxhash64("key", size_class + 1))).alias("key"), "id")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row.
 
@@ -229,10 +238,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sets_of = F.arrow_udf(sets, "array<bigint>")
     found = stored(docs.select("doc_id", sketch_of("text").alias("s")).select("doc_id", "s.*"), "ordered-sets")
 
-    known = found.where("n > 0 and doc_id is not null")
-    items = stored(known.groupBy("n", "print").agg(F.min("doc_id").alias("id")), "different-sets")
-    starts = known.join(items.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "n", "found")
-    inside = shared_members(starts.select(F.explode("found").alias("key"), "id"))
+    known = found.where("n > 0 and doc_id is not null").withColumnRenamed("doc_id", "id")
+    items = stored(known.groupBy("n", "print").agg(F.min("id").alias("id")), "different-sets")
+    starts = known.select("id", "n", "found")
+    meeting = shared_members(starts.join(items.select("id"), "id", "left_semi").select(F.explode("found").alias("key"), "id"))
+    inside = shared_members(_of_similar_size(meeting.join(items.select("id", "n"), "id"), percent))
 
     def whole_sets(ids: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
