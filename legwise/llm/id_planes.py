@@ -43,16 +43,30 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        [self._line_end] = self._tokenizer.encode("\n", add_special_tokens=False).ids
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new chunks. Those of letters and digits go to the
+        library as the lines of one text, as each text costs more than its ids;
+        no id of theirs is that of a line end."""
+        lines = [c for c in new if c.isalnum() or (c[0] in " '" and c[1:].isalnum())]
+        others = list(new.difference(lines))
+        for chunk, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+        [found] = self._tokenizer.encode_batch_fast(["".join(c + "\n" for c in lines)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == self._line_end)).tolist()
+        ids = ids.tobytes()
+        for chunk, begin, end in zip(lines, [0, *(e + 4 for e in ends)], ends, strict=False):
+            self._known[chunk] = ids[begin:end]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, followed by the id that ends a document."""
         cut = [[t] if any(s in t for s in self._special) else chunks(t) for t in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list({c for own in cut for c in own if c not in self._known})
-        for chunk, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+        self._learn(set().union(*cut).difference(self._known))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(self._known.__getitem__, own), end]), "<u4") for own in cut]
 
