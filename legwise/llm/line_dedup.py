@@ -31,6 +31,8 @@ from legwise.llm.tables import bound, stored
 LENGTH = 12
 #: Where shingles start inside long runs: about as often as words do in other text.
 CUTS = r"[^\p{L}\p{N}]|[aAoO05\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"
+#: White space that doesn't count at a line's ends.
+SPACE = " \t\x0b\f\r"
 LEAST = 5
 #: Lines under each key, drawn by hash, that all others there are compared with.
 HUBS = 8
@@ -54,7 +56,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """The lines with a visible character: where they stand, and their hash.
     White space at a line's ends doesn't count."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return lines.withColumn("line", F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))).where("line <> ''").withColumn("id", F.xxhash64("line"))
+    return lines.withColumn("line", F.btrim("line", F.lit(SPACE))).where("line <> ''").withColumn("id", F.xxhash64("line"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
