@@ -27,6 +27,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bound(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often
     ``body`` uses it (an expression named inside a lambda is otherwise

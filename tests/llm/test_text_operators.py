@@ -1,6 +1,9 @@
 """The corpus operators that work on single texts, on small made-up rows."""
 
 import os
+import random
+import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -142,6 +145,32 @@ def test_lines_repeated_with_small_changes_go(spark):
     assert left == {1: (rows[0][1], 0), 2: ("new line", 2), 3: ("", 1)}
 
 
+@pytest.mark.parametrize("hubs, tile", [(8, 2000), (1, 5)])
+def test_line_groups_are_those_of_all_pairs(monkeypatch, spark, hubs, tile):
+    monkeypatch.setattr(line_dedup, "HUBS", hubs)
+    monkeypatch.setattr(line_dedup, "TILE", tile)
+    # Made-up lines: a large group of copies with up to nine words changed, and small groups.
+    pick = random.Random(2)
+    lines = []
+    for copies in (150, 4, 4, 4, 1):
+        base = [f"{pick.choice('river stone light window'.split())}{pick.randrange(999)}" for _ in range(50)]
+        for _ in range(copies):
+            changed = pick.sample(range(50), pick.randrange(10))
+            lines.append(" ".join(f"new{pick.randrange(9999)}" if k in changed else w for k, w in enumerate(base)))
+    pick.shuffle(lines)
+
+    sets = [{line[m.start() : m.start() + 12] for m in re.finditer(r"\S+", line)} for line in lines]
+    label = list(range(len(lines)))
+    for i, j in combinations(range(len(lines)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            low, high = sorted((label[i], label[j]))
+            label = [low if x == high else x for x in label]
+    assert 10 < len(set(label)) < 150
+
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(enumerate(lines), "doc_id bigint, text string"))
+    assert sorted(r.doc_id for r in found.where("removed = 0").collect()) == sorted(set(label))
+
+
 def test_lines_that_only_start_alike_stay(spark):
     # Made-up addresses and sentences.
     lines = [
@@ -173,6 +202,28 @@ def test_one_of_each_group_stays_with_repeated_or_missing_ids(spark):
     assert sorted(texts, key=str) == [(1, "a0"), (3, "an"), (3, "c0"), (4, "-"), (None, "b0")]
 
 
+def test_pipeline_with_clashing_column_names_and_without_rows(spark, tmp_path):
+    # Made-up documents with columns named like those that the stages use inside.
+    clash = {c: F.lit(f"own {c}") for c in ("dropped", "times", "again", "removed", "row_key", "of", "label")}
+    one, two, three = (" ".join(f"{w}{k}" for k in range(80)) for w in ("stone", "river", "light"))
+    rows = [(1, one, "en", "s"), (2, f"{two}\n{one}", "en", "s"), (3, two.replace("river7 ", ""), "en", "t"), (4, three, None, None), (5, None, "en", "s"), (6, "12", "en", "s")]
+    for name, some in (("some", rows), ("none", [])):
+        docs = spark.createDataFrame(some, DOCS).withColumn("n_chars", F.length("text").cast("bigint")).withColumns(clash)
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        for label, stage in corpus_pipeline.STAGES[:-1]:
+            docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+            assert docs.columns == [*DOCS.replace(" bigint", "").replace(" string", "").split(", "), "n_chars", *clash]
+            if label == "near duplicates":
+                left = {(i, t, "own times", "own removed") for i, t in ((1, one), (2, two), (4, three))}
+                assert {(r.doc_id, r.text, r.times, r.removed) for r in docs.collect()} == (left if some else set())
+        # Of 240 words, source "s" gets one third and the unnamed source, whose weight is double, two.
+        mixed = docs.collect()
+        assert sorted(str(r.source) for r in mixed) == (["None", "None", "s"] if some else [])
+        coded = corpus_pipeline.run(spark, str(tmp_path / name)).collect()
+        library = Tokenizer.from_str(vocabulary())
+        assert sorted((r.doc_id, r.ids) for r in coded) == sorted((r.doc_id, library.encode(r.text, add_special_tokens=False).ids) for r in mixed)
+
+
 def test_targets_stop_at_the_repeat_limit():
     targets = source_mix.source_targets({"a": 100, "b": 10, None: 50}, 160)
     assert targets["b"] == 30 and sum(targets.values()) == pytest.approx(160) and targets[None] == pytest.approx(3 * targets["a"])
