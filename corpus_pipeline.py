@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from legwise.llm import letter_profiles, line_dedup, merge_automaton, near_duplicates, source_mix
 from legwise.llm.jobs import vocabulary
-from legwise.llm.tables import corpus_table, stored
+from legwise.llm.tables import corpus_table, free_name, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -26,31 +26,33 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def new_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops lines that stand, alike or nearly so, earlier in the corpus, and
     documents of which nothing is left."""
-    left = line_dedup.without_repeated_lines(docs).where((F.col("removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.drop("removed").withColumn("n_chars", F.length("text").cast("bigint"))
+    removed = free_name(docs, "removed")
+    left = line_dedup.without_repeated_lines(docs, removed).where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
+    return left.drop(removed).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest
     id. Rows that repeat an id and text are one; a row without an id is known by
     its text."""
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
-    repeated = stored(keyed.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows")
-    once = keyed.join(repeated, "row_key", "left_anti").unionByName(keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    repeated = stored(keyed.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), "repeated-rows")
+    once = keyed.join(repeated, key, "left_anti").unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
 
-    groups = near_duplicates.near_duplicates(once.select(F.col("row_key").alias("doc_id"), "text"))
-    ids = once.select("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("place"))
-    placed = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key"), "placed-rows")
-    kept = placed.groupBy("component_id").agg(F.min("place")["row_key"].alias("row_key")).select("row_key")
-    return once.join(kept, "row_key", "left_semi").select(docs.columns)
+    groups = near_duplicates.near_duplicates(once.select(F.col(key).alias("doc_id"), "text"))
+    ids = once.select(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row")).alias("place"))
+    placed = stored(groups.select(F.col("doc_id").alias(key), "component_id").join(ids, key), "placed-rows")
+    kept = placed.groupBy("component_id").agg(F.min("place")["row"].alias(key)).select(key)
+    return once.join(kept, key, "left_semi").select(docs.columns)
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source has its weight."""
     mix = source_mix.mixed(docs.select("doc_id", F.array("source").alias("sources"), "text"))
     times = mix.where("taken > 0").groupBy(F.col("doc_id").alias("of")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    again = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return docs.join(times, docs["doc_id"].eqNullSafe(times["of"])).select(*[docs[c] for c in docs.columns], again.alias("again")).drop("again")
+    again = free_name(docs, "again")
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["of"])).select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times["times"])).alias(again)).drop(again)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
