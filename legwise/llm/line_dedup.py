@@ -118,7 +118,7 @@ def without_repeated_lines(docs: DataFrame, count: str = "removed") -> DataFrame
     keys = F.array(*two, F.when(F.size("least") == 1, F.xxhash64(least(0))))
     inside = shared_members(items.select("id", F.explode(keys).alias("key")).where("key is not null"))
 
-    near = inside.select("id").distinct()
+    near = stored(inside.select("id").distinct(), "near-lines")
     full = stored(_lines(docs).join(near, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")).select("id", _shingles(F.col("line")).alias("found")), "line-shingles")
     members = stored(inside.join(full.select("id", F.size("found").alias("size"), _marks(F.col("found")).alias("marks")), "id"), "marked-lines")
 
