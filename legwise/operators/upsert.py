@@ -20,14 +20,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.operators.legs import ORDINAL_BLOCK_LINES, TYPED_LEG_COLUMNS, require_typing_contracts, type_legs, typing_checks
+from legwise.operators.legs import (
+    TYPED_LEG_COLUMNS, brought_together, number_legs, require_typing_contracts, type_legs, typing_checks, with_leg_id,
+)
 from legwise.operators.joins import join_small
-from legwise.operators.ordinal import ordinal_within_key
 from legwise.session import join_path, pin_utc
 from legwise.sources.leg_files import ingest_leg_files
 
 MERGE_LOG = "_merged_files"
 
+#: Up to so many repeated hashes are sent to all executors (some 100 bytes each).
+HASHES_SENT = 200_000
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -67,7 +71,7 @@ def merge_leg_files(
     ``new_lines`` holds all lines of each file it names, or, if not
     ``complete``, all that have arrived so far: then a file whose header is
     still missing is no error. ``staging`` is a folder this run owns. Legs that
-    break a typing contract stop the merge before anything is stored. Returns
+    break a typing contract stop the merge before the table changes. Returns
     the number of legs written.
     """
     pin_utc(spark)
@@ -78,7 +82,7 @@ def merge_leg_files(
 
     def staged(df: DataFrame, name: str) -> DataFrame:
         path = join_path(staging, version, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     batch_files = staged(new_lines.select("source_file").distinct(), "files")
@@ -90,32 +94,25 @@ def merge_leg_files(
         redo = redo.unionByName(others.where(F.col("source_file") > F.lit(first)).drop("occurrence", "leg_id"))
     redo = staged(redo, "typed")
 
-    numbered = ordinal_within_key(
-        redo,
-        key=["leg_hash"],
-        order=["source_file", "line_no"],
-        pieces=[F.col("source_file"), F.floor(F.col("line_no") / F.lit(ORDINAL_BLOCK_LINES))],
-        out="_rank",
-    )
-    occ = F.col("_rank")
+    numbered = number_legs(redo)
     if stored is not None:
-        # How often earlier files hold the content of these legs: stored legs
-        # are first reduced to those hashes, then counted.
-        hashes = staged(redo.select("leg_hash").distinct(), "hashes")
-        earlier = others.where(F.col("source_file") < F.lit(first)).select("leg_hash")
-        before = join_small(earlier, hashes, "leg_hash", "left_semi").groupBy("leg_hash").agg(F.count(F.lit(1)).alias("_before"))
-        numbered = join_small(numbered, staged(before, "before"), "leg_hash", "left")
-        occ = occ + F.coalesce(F.col("_before"), F.lit(0))
-    keyed = numbered.withColumn("occurrence", occ.cast("int")).withColumn(
-        "leg_id", F.concat_ws("#", "leg_hash", F.col("occurrence").cast("string"))
-    ).select(*TYPED_LEG_COLUMNS)
-
-    out = staged(keyed, "keyed")
+        # How often earlier files hold the content of these legs. Short hashes tell
+        # which stored legs can matter; only those are counted.
+        short = F.xxhash64("leg_hash").alias("_short")
+        earlier = others.where(F.col("source_file") < F.lit(first)).select("leg_hash", short)
+        again = staged(redo.select(short).distinct().join(earlier.select("_short"), "_short", "left_semi"), "again")
+        before = join_small(earlier, again, "_short", "left_semi").groupBy("leg_hash").agg(F.count(F.lit(1)).alias("_before"))
+        numbered = join_small(numbered, staged(before, "before"), "leg_hash", "left", HASHES_SENT)
+        occurrence = F.col("occurrence") + F.coalesce(F.col("_before"), F.lit(0))
+        numbered = numbered.withColumn("occurrence", occurrence.cast("int"))
+    keyed = brought_together(with_leg_id(numbered).select(*TYPED_LEG_COLUMNS), "source_file").withColumn("version", F.lit(version))
+
+    # Until it is logged, no reader sees the new version.
+    path = join_path(store, "legs")
+    keyed.write.mode("append").option("compression", "zstd").partitionBy("version", "source_file").parquet(path)
+    out = spark.read.schema(keyed.schema).parquet(path).where(F.col("version") == version)
     checks = typing_checks(redo, out)
     require_typing_contracts(checks)
-    out.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", "source_file").parquet(
-        join_path(store, "legs")
-    )
     written = out.select("source_file").union(batch_files).distinct()
     log = written.select("source_file", F.lit(version).alias("version"), F.current_timestamp().alias("merged_at"))
     log.write.mode("append").parquet(join_path(store, MERGE_LOG))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from legwise.plans.layers import Layers
 from legwise.session import join_path, new_run_folder
 from legwise.sources.tables import LEG_LINES, read_table
 
+#: Leg files are named for their month; this much of the name tells it.
+_MONTH_OF_NAME = len("legs_yyyyMM")
+
 UPSERT_COLUMNS = ("leg_id", "leg_hash", "occurrence", "source_file", "line_no")
 
 
@@ -30,13 +35,16 @@ def load_in_batches(spark: SparkSession, lines: DataFrame, batches: list[list[st
 
 
 def leg_upsert_batch(spark: SparkSession, source_dir: str, initial_files: int | None = None) -> DataFrame:
-    """Type the earliest files as the initial table, then merge each later
-    file as its own batch, in name order, and re-apply the last batch to show
-    the merge is idempotent. The result equals typing all files at once."""
+    """Type the earliest files as the initial table, then merge the later ones
+    in name order, each month's files as one batch, and re-apply the last batch
+    to show the merge is idempotent. The result equals typing all files at once.
+
+    Every merge reads the hashes of the stored legs, so their number follows the
+    calendar and not the number of files."""
     lines = read_table(spark, source_dir, LEG_LINES)
     names = file_names(lines)
     k = max(1, len(names) // 2) if initial_files is None else initial_files
-    batches = [names[:k]] + [[n] for n in names[k:]]
+    batches = [names[:k]] + [list(files) for _, files in groupby(names[k:], lambda n: n[:_MONTH_OF_NAME])]
     if len(batches) > 1:
         batches.append(batches[-1])
     root = new_run_folder(spark, "upsert")
@@ -51,10 +59,6 @@ def leg_file_admission(spark: SparkSession, source_dir: str) -> DataFrame:
     return admit_leg_files(spark, join_path(root, "store"), read_table(spark, source_dir, LEG_LINES), join_path(root, "staging"))
 
 
-#: Leg files are named for their month; this much of the name tells it.
-_MONTH_OF_NAME = len("legs_yyyyMM")
-
-
 def merge_and_refresh(spark: SparkSession, source_dir: str, lines: DataFrame, root: str, params: Params = DEFAULT) -> DataFrame | None:
     """Merge the leg files in ``lines`` into the typed legs below ``root``, then
     bring the fact there up to date. Returns the changes per month; None as long

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from legwise.config import Params
 from legwise.operators import admission, fact_store
 from legwise.operators.fact import FACT_COLUMNS
-from legwise.operators.legs import typed_legs
+from legwise.operators.legs import brought_together, key_legs, type_legs, typed_legs
 from legwise.operators.upsert import stored_legs
+from legwise.plans import incremental
 from legwise.plans.incremental import merge_and_refresh
 from legwise.plans.layers import Layers
 from legwise.sources.leg_files import ingest_leg_files
@@ -112,3 +113,23 @@ def test_refreshed_months_equal_a_full_rebuild(spark, sf0001, before_dir, tmp_pa
     versions = sorted(os.listdir(os.path.join(store, "fact")))
     again = merge_and_refresh(spark, sf0001, lines.where(new), root, params).collect()
     assert not any(c.rewritten for c in again) and sorted(os.listdir(os.path.join(store, "fact"))) == versions
+
+
+def test_each_later_month_is_one_merge(spark, tmp_path, monkeypatch):
+    names = [f"legs_2025{m:02d}_p{p:02d}.csv" for m in range(1, 5) for p in range(3)]
+    spark.createDataFrame([(n, 1, "") for n in names], "source_file string, line_no bigint, line string").write.parquet(
+        str(tmp_path / "leg_file_lines.parquet")
+    )
+    merged = []
+    monkeypatch.setattr(incremental, "merge_leg_files", lambda spark, store, lines, *a, **k: merged.append(incremental.file_names(lines)))
+    monkeypatch.setattr(incremental, "stored_legs", lambda spark, store: spark.createDataFrame([], ", ".join(f"{c} string" for c in incremental.UPSERT_COLUMNS)))
+    incremental.leg_upsert_batch(spark, str(tmp_path))
+    assert merged == [names[:6], names[6:9], names[9:], names[9:]]
+
+
+def test_legs_brought_together_are_unchanged(spark, sf0001, tmp_path):
+    typed = type_legs(ingest_leg_files(spark.read.parquet(f"{sf0001}/leg_file_lines.parquet").limit(300), check=False))
+    key_legs(typed).write.parquet(str(tmp_path / "keyed"))
+    keyed = spark.read.parquet(str(tmp_path / "keyed"))
+    moved = brought_together(keyed, "source_file")
+    assert moved.columns == keyed.columns and rows(moved, keyed.columns) == rows(keyed, keyed.columns)
