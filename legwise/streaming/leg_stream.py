@@ -88,7 +88,8 @@ def start_leg_upsert(
 
 def planned_legs(lines: DataFrame) -> DataFrame:
     """Carrier, status and planned departure of each data line (line 3 on)."""
-    parts = lines.where(F.col("line_no") >= 3).select(split_quoted_semicolon(F.col("line")).alias("_f"))
+    # Exploding one value keeps the filter below from splitting each line again.
+    parts = lines.where(F.col("line_no") >= 3).select(F.explode(F.array(split_quoted_semicolon(F.col("line")))).alias("_f"))
     idx = {n: i + 1 for i, n in enumerate(LEG_FIELDS)}
     return parts.select(
         field(F.col("_f"), idx["carrier_icao"]).alias("carrier_icao"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from legwise.operators.legs import typed_legs
 from legwise.operators.upsert import merge_leg_files, stored_legs
 from legwise.sources.leg_files import ingest_leg_files
-from legwise.streaming.leg_stream import current_daily_counts, start_daily_counts, start_leg_upsert
+from legwise.streaming.leg_stream import current_daily_counts, planned_legs, start_daily_counts, start_leg_upsert
 
 from tests.test_edges import leg_line, lines_frame
 
@@ -90,3 +90,8 @@ def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     half = legs.where("line_no = 3").withColumn("version", F.lit("99990101T000000-late"))
     half.write.mode("append").partitionBy("version", "source_file").parquet(os.path.join(store, "legs"))
     assert stored_legs(spark, store).count() == 7
+
+
+def test_daily_counts_split_each_line_once(spark):
+    plan = planned_legs(lines_frame(spark, _files()))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
