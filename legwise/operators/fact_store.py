@@ -86,7 +86,9 @@ def refresh_fact(
     months = changes.where("rewritten").select(_month().alias("month"))
     if not months.isEmpty():
         touched = join_small(rows.select(*FACT_COLUMNS, _month().alias("month")), months, "month", "left_semi")
-        touched = touched.withColumn("version", F.lit(version)).hint("rebalance", F.col("month"))
-        touched.write.mode("append").partitionBy("version", "month").parquet(join_path(store, "fact"))
+        # Legs are read by file or month, and a file hardly holds legs of other months
+        # than its own. So each task writes to few folders, and no leg has to be moved.
+        writer = touched.withColumn("version", F.lit(version)).write.mode("append").option("compression", "zstd")
+        writer.partitionBy("version", "month").parquet(join_path(store, "fact"))
         months.withColumn("version", F.lit(version)).write.mode("append").parquet(join_path(store, "_months"))
     return changes

@@ -60,7 +60,7 @@ def stored_legs(spark: SparkSession, store: str) -> DataFrame | None:
         return None
     newest = log.groupBy("source_file").agg(F.max("version").alias("version"))
     versions = spark.read.option("basePath", data).parquet(data)
-    return join_small(versions, newest, ["source_file", "version"], "left_semi").select(*TYPED_LEG_COLUMNS)
+    return with_leg_id(join_small(versions, newest, ["source_file", "version"], "left_semi")).select(*TYPED_LEG_COLUMNS)
 
 
 def merge_leg_files(
@@ -105,7 +105,8 @@ def merge_leg_files(
         numbered = join_small(numbered, staged(before, "before"), "leg_hash", "left", HASHES_SENT)
         occurrence = F.col("occurrence") + F.coalesce(F.col("_before"), F.lit(0))
         numbered = numbered.withColumn("occurrence", occurrence.cast("int"))
-    keyed = brought_together(with_leg_id(numbered).select(*TYPED_LEG_COLUMNS), "source_file").withColumn("version", F.lit(version))
+    # A leg id is its hash and ordinal, so readers spell it out and it takes no room.
+    keyed = brought_together(with_leg_id(numbered).select(*TYPED_LEG_COLUMNS), "source_file").drop("leg_id").withColumn("version", F.lit(version))
 
     # Until it is logged, no reader sees the new version.
     path = join_path(store, "legs")

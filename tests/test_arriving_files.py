@@ -133,3 +133,21 @@ def test_legs_brought_together_are_unchanged(spark, sf0001, tmp_path):
     keyed = spark.read.parquet(str(tmp_path / "keyed"))
     moved = brought_together(keyed, "source_file")
     assert moved.columns == keyed.columns and rows(moved, keyed.columns) == rows(keyed, keyed.columns)
+
+
+@pytest.fixture
+def moved_by(spark, monkeypatch):
+    """The columns by which rows are brought together from now on."""
+    frame, columns = type(spark.range(1)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, name, *by: (columns.extend(map(str, by)), hint(df, name, *by))[1])
+    return columns
+
+
+def test_a_merge_and_refresh_moves_each_leg_once(spark, sf0001, tmp_path, moved_by):
+    lines = read_table(spark, sf0001, LEG_LINES)
+    merge_and_refresh(spark, sf0001, lines, str(tmp_path), Params())
+    assert moved_by == ["Column<'source_file'>"]
+    # Ids are spelled out from the stored hashes.
+    assert "leg_id" not in spark.read.parquet(str(tmp_path / "legs" / "legs")).columns
+    assert rows(stored_legs(spark, str(tmp_path / "legs")), KEYED) == rows(typed_legs(ingest_leg_files(lines)), KEYED)
