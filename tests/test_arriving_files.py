@@ -151,3 +151,10 @@ def test_a_merge_and_refresh_moves_each_leg_once(spark, sf0001, tmp_path, moved_
     # Ids are spelled out from the stored hashes.
     assert "leg_id" not in spark.read.parquet(str(tmp_path / "legs" / "legs")).columns
     assert rows(stored_legs(spark, str(tmp_path / "legs")), KEYED) == rows(typed_legs(ingest_leg_files(lines)), KEYED)
+
+
+def test_the_wide_table_does_not_move_the_fact_again(spark, sf0001, moved_by):
+    layers = Layers(spark, sf0001)
+    layers.fact()
+    moved_by.clear()
+    assert layers.wide().count() == layers.fact().count() and not moved_by
