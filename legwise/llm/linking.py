@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwise.llm.tables import stored
+from legwise.operators.joins import join_small
+
+#: Up to so many shared keys are sent to all executors (some 50 bytes each).
+KEYS_SENT = 200_000
 
 
 def shared_members(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (``key``, ``id``) whose key several items have,
     with the smallest of these as ``hub``."""
     shared = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
-    return stored(members.join(stored(shared, "shared-keys"), "key"), "shared-members")
+    # Members are often computed from a much smaller table, whose size the planner
+    # takes for theirs. The hint keeps it from sending them through the driver.
+    return stored(join_small(members.hint("merge"), stored(shared, "shared-keys"), "key", "inner", KEYS_SENT), "shared-members")
 
 
 def hub_pairs(inside: DataFrame, hubs: int = 1) -> DataFrame:
