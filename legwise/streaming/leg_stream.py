@@ -31,6 +31,10 @@ from legwise.operators.upsert import merge_leg_files
 from legwise.session import join_path, pin_utc
 from legwise.sources.tables import SCHEMAS, LEG_LINES
 
+#: Lines are kept in files of at most so many, which tasks read side by side: a
+#: larger one is a single block that one task has to type alone.
+LINES_PER_FILE = 50_000
+
 COUNT_COLUMNS = ("sched_date", "carrier_icao", "legs", "cancelled", "flown")
 
 
@@ -54,7 +58,7 @@ def _lines_so_far(batch: DataFrame, batch_id: int, kept: str) -> DataFrame:
     only its newest copy counts."""
     spark, run = batch.sparkSession, dt.datetime.now(dt.timezone.utc).strftime("r%Y%m%dT%H%M%S%f")
     stamped = batch.withColumn("batch_id", F.lit(batch_id)).withColumn("run", F.lit(run))
-    stamped.write.mode("append").partitionBy("source_file", "batch_id", "run").parquet(kept)
+    stamped.write.mode("append").option("maxRecordsPerFile", LINES_PER_FILE).partitionBy("source_file", "batch_id", "run").parquet(kept)
     schema = f"{SCHEMAS[LEG_LINES]}, batch_id bigint, run string"
     # One name for each leg file of a micro-batch; it selects folders to read.
     names = [r[0] for r in batch.select("source_file").distinct().collect()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from legwise.operators.legs import typed_legs
 from legwise.operators.upsert import merge_leg_files, stored_legs
 from legwise.sources.leg_files import ingest_leg_files
+from legwise.streaming import leg_stream
 from legwise.streaming.leg_stream import current_daily_counts, planned_legs, start_daily_counts, start_leg_upsert
 
 from tests.test_edges import leg_line, lines_frame
@@ -58,6 +59,16 @@ def test_stream_upsert_and_counts_survive_restart(spark, tmp_path):
     assert counts[("2025-01-20", "BBB")] == (1, 0, 1)  # filed a month late, counted on its own day
 
 
+def test_several_tasks_can_type_a_large_leg_file(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(leg_stream, "LINES_PER_FILE", 2, raising=False)
+    landing, name = str(tmp_path / "landing"), "legs_202502_p00.csv"
+    _land(spark, _files(), landing, [name])
+    start_leg_upsert(spark, os.path.join(landing, "*"), str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
+    # Preamble, header and three legs.
+    assert len(list((tmp_path / "ckpt" / "lines").rglob("*.parquet"))) == 3
+    assert stored_legs(spark, str(tmp_path / "store")).count() == 3
+
+
 def test_daily_counts_keep_legs_far_behind_the_newest_date(spark, tmp_path):
     day = lambda d: leg_line("AAA", "1", "0", "N", "SBAA", "SBBB", f"{d} 10:00:00", "", "", "", "CANCELADO", "")
     # Made-up files: the first holds a leg planned decades ahead.
