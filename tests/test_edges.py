@@ -1,6 +1,7 @@
 """Rules on small hand-built inputs, including odd rows."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import Window
@@ -263,3 +264,32 @@ def test_jobs_notice_a_changed_source(spark, tmp_path):
     assert layers_for(spark, str(tmp_path)) is layers_for(spark, str(tmp_path))
     lines.withColumn("source_file", F.lit("legs_202502_p00.csv")).write.mode("append").parquet(table)
     assert layers_for(spark, str(tmp_path)).raw_legs().count() == 2
+
+
+def test_fact_is_worked_out_in_methods_that_the_jvm_compiles(spark, tmp_path):
+    """The JVM only interprets methods of more than 8,000 bytes, many times slower."""
+    import re
+
+    line = leg_line("AAA", "0102", "0", "N", "SBAA", "SBBB", "2025-01-10 08:15:00", "2025-01-10 08:20:00",
+                    "2025-01-10 09:15:00", "2025-01-10 09:15:00", "REALIZADO", "")
+    typed_legs(ingest_leg_files(lines_frame(spark, {"legs_202501_p00.csv": [line]}))).write.parquet(str(tmp_path / "typed"))
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    airports = spark.createDataFrame(
+        [("SBAA", -3, 1.0, 2.0, True)], "airport_icao string, utc_offset int, latitude double, longitude double, operates_at_night boolean"
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fact = build_fact(typed, rules.ghost_flights(typed), rules.atypical_days(typed), airports)
+        code = spark._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_fractions_of_a_second_do_not_change_the_content_hash(spark):
+    end = ("2025-01-10 09:15:00", "2025-01-10 09:15:00", "REALIZADO", "")
+    data = [leg_line("AAA", "0102", "0", "N", "SBAA", "SBBB", f"2025-01-10 08:15:00{f}", f"2025-01-10 08:20:07{f}", *end) for f in ("", ".25")]
+    hashes = {r.leg_hash for r in type_legs(ingest_leg_files(lines_frame(spark, {"legs_202501_p00.csv": data}))).collect()}
+    assert hashes == {hashlib.sha256(b"AAA|0102|0|SBAA|SBBB|2025-01-10 08:15:00|2025-01-10 08:20:07").hexdigest()}
